@@ -62,3 +62,31 @@ def locate_header(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.groupBy("source").agg(
         F.min(F.when(has_marker, F.col("row_idx"))).alias("header_idx")
     )
+
+
+# Reference statements in DuckDB SQL over the input tables (views named after them).
+
+RESOLVE_PERIOD_FILES_SQL = """
+WITH manifest AS (SELECT DISTINCT ON (folder, Month) folder, Month, file_name FROM period_manifest),
+candidates AS (SELECT folder, file_name AS candidate_name, path FROM sheet_files WHERE suffix(file_name, '.xlsx')),
+picked AS (
+  SELECT m.folder, m.Month,
+         min(CASE WHEN c.candidate_name = m.file_name THEN c.path END) AS exact_path,
+         min(CASE WHEN contains(lower(c.candidate_name), lower(m.Month)) THEN c.path END) AS matched_path
+  FROM manifest m LEFT JOIN candidates c ON c.folder = m.folder GROUP BY m.folder, m.Month
+)
+SELECT folder, Month, coalesce(exact_path, matched_path) AS path,
+       CASE WHEN exact_path IS NOT NULL THEN 'exact' WHEN matched_path IS NOT NULL THEN 'matched'
+            ELSE 'missing' END AS status
+FROM picked
+"""
+
+
+def _locate_header_sql() -> str:
+    from rollcall.operators.sql_snippets import strip_sql
+
+    marker = f"len(list_filter(cells, lambda c: lower({strip_sql('c')}) IN ('sr.no', 'sr. no'))) > 0"
+    return f"SELECT source, min(CASE WHEN {marker} THEN row_idx END) AS header_idx FROM sheet_rows GROUP BY source"
+
+
+LOCATE_HEADER_SQL = _locate_header_sql()

@@ -16,7 +16,8 @@ from rollcall.functions.labels import RATING_SEED
 from rollcall.functions.numbers import to_decimal
 from rollcall.operators.payroll import RosterDefaults, pay_columns
 from rollcall.operators.ratings import employee_dimension
-from rollcall.operators.register import COUNT_NAMES, clean_register
+from rollcall.operators.register import REGISTER_SQL, COUNT_NAMES, clean_register
+from rollcall.operators.sql_snippets import cents_sql
 from rollcall.sources.tables import Inputs
 
 _D51 = DecimalType(5, 1)
@@ -107,82 +108,10 @@ def build_master(
 # job as an independent statement of what the master must contain.
 # ---------------------------------------------------------------------------
 
-# Any Unicode white space, as a regular-expression character class.
-_WS = r"[\t\n\x0b\f\r \x{85}\p{Z}]"
-_NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
-def _sql_strip(x: str) -> str:
-    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
-def _sql_day_count(x: str) -> str:
-    t = f"replace(replace({_sql_strip(x)}, '½', '.5'), ' .5', '.5')"
-    tok = f"regexp_split_to_array({t}, '{_WS}+')"
-    one = f"CASE WHEN regexp_full_match({t}, '{_NUM}') THEN TRY_CAST({t} AS DOUBLE) END"
-    two = (
-        f"CASE WHEN len({tok}) = 2 AND regexp_full_match({tok}[1], '{_NUM}') "
-        f"AND regexp_full_match({tok}[2], '{_NUM}') "
-        f"THEN TRY_CAST({tok}[1] AS DOUBLE) + TRY_CAST({tok}[2] AS DOUBLE) END"
-    )
-    v = f"coalesce({one}, {two})"
-    return f"(CASE WHEN {x} IS NOT NULL AND {v} IS NOT NULL AND isfinite({v}) THEN {v} ELSE 0.0 END)"
-
-
-def _sql_cents(x: str) -> str:
-    return f"(round_even(({x}) * 100, 0) / 100)"
-
-
-_COUNT_CELLS = ", ".join(
-    f"{_sql_day_count(f'r.cells[{pos + 1}]')} AS {name}"
-    for name, pos in (
-        ("Total_Days", 2),
-        ("Present_Days", 3),
-        ("CL", 4),
-        ("LWP", 5),
-        ("LOP", 6),
-        ("Early_Mark", 7),
-        ("Late_Mark", 8),
-    )
-)
-
-# Register rows (one per kept sheet row) with canonical names and parsed counts.
-REGISTER_SQL = f"""
-WITH manifest AS (
-  SELECT DISTINCT ON (folder, Month) folder, Month, file_name FROM period_manifest
-), candidates AS (
-  SELECT folder, file_name AS candidate_name, path FROM sheet_files WHERE suffix(file_name, '.xlsx')
-), resolved AS (
-  SELECT m.folder, m.Month,
-         min(CASE WHEN c.candidate_name = m.file_name THEN c.path END) AS exact_path,
-         min(CASE WHEN contains(lower(c.candidate_name), lower(m.Month)) THEN c.path END) AS matched_path
-  FROM manifest m LEFT JOIN candidates c ON c.folder = m.folder
-  GROUP BY m.folder, m.Month
-), headers AS (
-  SELECT source,
-         min(CASE WHEN len(list_filter(cells, lambda c: lower({_sql_strip('c')}) IN ('sr.no', 'sr. no'))) > 0
-             THEN row_idx END) AS header_idx
-  FROM sheet_rows GROUP BY source
-), calendar AS (
-  SELECT DISTINCT ON (Month) Academic_Year, Month, Month_Num, Year FROM month_calendar
-), chosen AS (
-  SELECT coalesce(r.exact_path, r.matched_path) AS source, k.Academic_Year, k.Month, k.Month_Num,
-         k.Year, h.header_idx
-  FROM resolved r
-  JOIN calendar k ON k.Month = r.Month
-  JOIN headers h ON h.source = coalesce(r.exact_path, r.matched_path)
-  WHERE h.header_idx IS NOT NULL
-), raw AS (
-  SELECT s.source, s.row_idx, c.Academic_Year, c.Month, c.Month_Num, c.Year, s.cells
-  FROM sheet_rows s JOIN chosen c ON c.source = s.source
-  WHERE s.row_idx > c.header_idx AND s.cells[2] IS NOT NULL AND {_sql_strip('s.cells[2]')} <> ''
-)
-SELECT r.source, r.row_idx, r.Academic_Year, r.Month, r.Month_Num, r.Year, r.cells[1] AS Sr_No,
-       coalesce(a.Employee_Name, {_sql_strip('r.cells[2]')}) AS Employee_Name,
-       {_COUNT_CELLS}
-FROM raw r LEFT JOIN name_aliases a ON a.alias = lower({_sql_strip('r.cells[2]')})
-"""
-
 # Register rows enriched with roster attributes (defaults for unknown names) and pay.
 PAY_SQL = f"""
 WITH register AS ({REGISTER_SQL}
@@ -194,16 +123,16 @@ WITH register AS ({REGISTER_SQL}
          CASE WHEN o.Employee_Name IS NULL THEN 'Direct Instruction' ELSE o.Teaching_Style END AS Teaching_Style
   FROM register r LEFT JOIN staff_roster o ON o.Employee_Name = r.Employee_Name
 ), rate AS (
-  SELECT *, CASE WHEN Total_Days <> 0 THEN {_sql_cents('Basic_Salary::DOUBLE / Total_Days')} END AS per_day,
-         CASE WHEN Total_Days <> 0 THEN {_sql_cents('Present_Days / Total_Days * 100')} END AS pct
+  SELECT *, CASE WHEN Total_Days <> 0 THEN {cents_sql('Basic_Salary::DOUBLE / Total_Days')} END AS per_day,
+         CASE WHEN Total_Days <> 0 THEN {cents_sql('Present_Days / Total_Days * 100')} END AS pct
   FROM enriched
 ), deduction AS (
-  SELECT *, {_sql_cents('LWP * per_day')} AS ded FROM rate
+  SELECT *, {cents_sql('LWP * per_day')} AS ded FROM rate
 )
 SELECT *,
        TRY_CAST(per_day AS DECIMAL(10,2)) AS Per_Day_Salary,
        TRY_CAST(ded AS DECIMAL(10,2)) AS LWP_Deduction,
-       TRY_CAST({_sql_cents('Basic_Salary::DOUBLE - ded')} AS DECIMAL(10,2)) AS Net_Salary_Payable,
+       TRY_CAST({cents_sql('Basic_Salary::DOUBLE - ded')} AS DECIMAL(10,2)) AS Net_Salary_Payable,
        TRY_CAST(CASE WHEN abs(pct) < 1000 THEN pct END AS DECIMAL(5,2)) AS Attendance_Pct,
        CASE WHEN Late_Mark + Early_Mark = 0 THEN 'Good'
             WHEN Late_Mark + Early_Mark <= 2 THEN 'At Risk' ELSE 'Poor' END AS Punctuality_Flag
@@ -258,6 +187,20 @@ FROM pay p JOIN ratings r ON r.Employee_Name = p.Employee_Name
 """
 
 
+# Every roster member with the rating of the same name, or 3 ('Average') without attendance.
+ROSTER_WITH_RATINGS_SQL = f"""
+WITH r AS ({RATINGS_SQL})
+SELECT o.Employee_Name, o.Designation, o.Department, o.Basic_Salary, o.Teaching_Style,
+       coalesce(r.Performance_Score, 3) AS Performance_Score,
+       CASE coalesce(r.Performance_Score, 3) WHEN 1 THEN 'Very Poor' WHEN 2 THEN 'Poor' WHEN 3 THEN 'Average'
+            WHEN 4 THEN 'Good' WHEN 5 THEN 'Excellent' ELSE 'Average' END AS Performance_Label
+FROM staff_roster o LEFT JOIN r ON r.Employee_Name = o.Employee_Name
+"""
+
+
 def over_master(report_sql: str) -> str:
     """A report statement written against ``m``, prefixed with the master's definition."""
-    return f"WITH m AS ({MASTER_SQL})\n{report_sql}"
+    body = report_sql.strip()
+    if body[:4].upper() == "WITH":
+        return f"WITH m AS ({MASTER_SQL}),\n{body[4:]}"
+    return f"WITH m AS ({MASTER_SQL})\n{body}"

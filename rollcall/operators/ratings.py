@@ -141,3 +141,4 @@ def roster_with_ratings(staff_roster: DataFrame, ratings: DataFrame) -> DataFram
         .withColumn("Performance_Label", rating_label(F.col("Performance_Score")))
         .drop("_score")
     )
+

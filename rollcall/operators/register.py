@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.numbers import day_count
 from rollcall.functions.text import is_blank, name_key, strip
 from rollcall.operators.files import locate_header, resolve_period_files
+from rollcall.operators.sql_snippets import day_count_sql, strip_sql
 
 # Day-count columns and their cell positions (0-based) in a register row.
 COUNT_COLUMNS = (
@@ -148,3 +149,78 @@ def clean_register(
         F.coalesce("alias_name", strip(_cell(1))).alias("Employee_Name"),
         *day_count_columns(blank_present),
     )
+
+
+# Reference statements in DuckDB SQL over the input tables (views named after them).
+
+def _count_cells_sql(blank_present: str) -> str:
+    cols = []
+    for name, pos in COUNT_COLUMNS:
+        value = day_count_sql(f"r.cells[{pos + 1}]")
+        if name == "Present_Days" and blank_present == "total":
+            cell = f"r.cells[{pos + 1}]"
+            value = (
+                f"(CASE WHEN {cell} IS NULL OR {strip_sql(cell)} = '' "
+                f"THEN {day_count_sql('r.cells[3]')} ELSE {value} END)"
+            )
+        cols.append(f"{value} AS {name}")
+    return ", ".join(cols)
+
+
+
+def register_sql(blank_present: str = "zero") -> str:
+    """Register rows (one per kept sheet row) with canonical names and parsed counts."""
+    return f"""
+WITH manifest AS (
+  SELECT DISTINCT ON (folder, Month) folder, Month, file_name FROM period_manifest
+), candidates AS (
+  SELECT folder, file_name AS candidate_name, path FROM sheet_files WHERE suffix(file_name, '.xlsx')
+), resolved AS (
+  SELECT m.folder, m.Month,
+         min(CASE WHEN c.candidate_name = m.file_name THEN c.path END) AS exact_path,
+         min(CASE WHEN contains(lower(c.candidate_name), lower(m.Month)) THEN c.path END) AS matched_path
+  FROM manifest m LEFT JOIN candidates c ON c.folder = m.folder
+  GROUP BY m.folder, m.Month
+), headers AS (
+  SELECT source,
+         min(CASE WHEN len(list_filter(cells, lambda c: lower({strip_sql('c')}) IN ('sr.no', 'sr. no'))) > 0
+             THEN row_idx END) AS header_idx
+  FROM sheet_rows GROUP BY source
+), calendar AS (
+  SELECT DISTINCT ON (Month) Academic_Year, Month, Month_Num, Year FROM month_calendar
+), chosen AS (
+  SELECT coalesce(r.exact_path, r.matched_path) AS source, k.Academic_Year, k.Month, k.Month_Num,
+         k.Year, h.header_idx
+  FROM resolved r
+  JOIN calendar k ON k.Month = r.Month
+  JOIN headers h ON h.source = coalesce(r.exact_path, r.matched_path)
+  WHERE h.header_idx IS NOT NULL
+), raw AS (
+  SELECT s.source, s.row_idx, c.Academic_Year, c.Month, c.Month_Num, c.Year, s.cells
+  FROM sheet_rows s JOIN chosen c ON c.source = s.source
+  WHERE s.row_idx > c.header_idx AND s.cells[2] IS NOT NULL AND {strip_sql('s.cells[2]')} <> ''
+)
+SELECT r.source, r.row_idx, r.Academic_Year, r.Month, r.Month_Num, r.Year, r.cells[1] AS Sr_No,
+       coalesce(a.Employee_Name, {strip_sql('r.cells[2]')}) AS Employee_Name,
+       {_count_cells_sql(blank_present)}
+FROM raw r LEFT JOIN name_aliases a ON a.alias = lower({strip_sql('r.cells[2]')})
+"""
+
+
+REGISTER_SQL = register_sql()
+IMPUTED_REGISTER_SQL = register_sql("total")
+
+
+CLEAN_DAY_COUNTS_SQL = f"""
+SELECT r.source, r.row_idx, {_count_cells_sql("zero")} FROM sheet_rows r
+"""
+
+CANONICAL_NAMES_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT cells[2] AS raw_name FROM sheet_rows
+  WHERE cells[2] IS NOT NULL AND {strip_sql('cells[2]')} <> ''
+)
+SELECT r.raw_name, coalesce(a.Employee_Name, {strip_sql('r.raw_name')}) AS Employee_Name,
+       a.alias IS NOT NULL AS matched
+FROM raw r LEFT JOIN name_aliases a ON a.alias = lower({strip_sql('r.raw_name')})
+"""

@@ -5,17 +5,18 @@ All functions return Column expressions evaluated on the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# One plain decimal numeral: optional sign, digits with an optional point and
-# fraction (or a point and fraction), optional exponent.
-NUMERAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-
-# A day-count text: one numeral, or two numerals separated by whitespace (their
-# sum), with optional outer whitespace. Anything else is junk.
-DAY_COUNT_TEXT = rf"(?U)^\s*({NUMERAL})(?:\s+({NUMERAL}))?\s*$"
+# Every Unicode white-space character; each is read as a plain space when
+# splitting a day-count text into numerals.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+# Characters a plain decimal numeral can contain.
+NUMERAL_CHARS = "0123456789.eE+-"
 
 _INF = float("inf")
 
@@ -25,27 +26,71 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(_INF)), c)
 
 
-def day_count_or_null(cell: Column) -> Column:
-    """Parse a register day-count cell, or NULL when the cell is NULL.
+def _spaced(cell: Column) -> Column:
+    """Halves rewritten as '.5', every white space read as a plain space, ends trimmed."""
+    halves = F.replace(F.replace(cell, F.lit("½"), F.lit(".5")), F.lit(" .5"), F.lit(".5"))
+    return F.trim(F.translate(halves, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS)))
+
+
+def _value(spaced: Column, first: Column, rest: Column) -> Column:
+    """Parsed value from the spaced text, its first token and the text after it."""
+    plain = (F.length(F.translate(spaced, NUMERAL_CHARS + " ", "")) == 0) & (spaced != "")
+    one = F.when(rest == "", first.try_cast("double"))
+    two = F.when(
+        (rest != "") & (F.instr(rest, " ") == 0),
+        first.try_cast("double") + rest.try_cast("double"),
+    )
+    return F.coalesce(_finite(F.when(plain, F.coalesce(one, two))), F.lit(0.0))
+
+
+def _first_token(spaced: Column) -> Column:
+    return F.substring_index(spaced, " ", 1)
+
+
+def _after_first(spaced: Column, first: Column) -> Column:
+    return F.ltrim(F.substring(spaced, F.length(first) + 2, 1 << 30))
+
+
+def day_count(cell: Column) -> Column:
+    """Parse one register day-count cell; NULL, blank and junk read as 0.
 
     Half days are written with a vulgar half: '27 ½', '27½' and '½' read as
     27.5, 27.5 and 0.5. A text of two numerals separated by whitespace is their
     sum ('1 2' is 3). Junk ('abc', '1 1/2', '¼', '1d', 'inf') reads as 0.
 
-    One anchored regular expression does the tokenising, which keeps the
-    generated code small enough for whole-stage code generation even when
-    seven cells are parsed in one projection.
+    Only plain string functions are used (no regular expressions). A token is
+    accepted only when it is made of numeral characters, and within that
+    alphabet the double cast accepts exactly the plain numerals (sign, digits,
+    point, fraction, exponent), so suffixes, hex and words are junk. For many
+    cells at once prefer ``with_day_counts``, which computes each intermediate
+    text once.
     """
-    s = F.replace(F.replace(cell, F.lit("½"), F.lit(".5")), F.lit(" .5"), F.lit(".5"))
-    first = F.regexp_extract(s, DAY_COUNT_TEXT, 1).try_cast("double")
-    second = F.coalesce(F.regexp_extract(s, DAY_COUNT_TEXT, 2).try_cast("double"), F.lit(0.0))
-    value = _finite(F.when(s.rlike(DAY_COUNT_TEXT), first + second))
-    return F.when(cell.isNotNull(), F.coalesce(value, F.lit(0.0)))
+    spaced = _spaced(cell)
+    first = _first_token(spaced)
+    return _value(spaced, first, _after_first(spaced, first))
 
 
-def day_count(cell: Column) -> Column:
-    """Parse a day-count cell; NULL and junk both read as 0."""
-    return F.coalesce(day_count_or_null(cell), F.lit(0.0))
+def with_day_counts(df: DataFrame, cells: dict[str, Column]) -> DataFrame:
+    """Add one parsed day-count column per entry of ``cells`` (name -> cell expression).
+
+    The parse runs as three projections (normalised text, tokens, value), so
+    every intermediate text is computed once per cell instead of once per use;
+    Spark keeps such projections apart because merging them would repeat
+    non-trivial expressions.
+    """
+    keep = df.columns
+    staged = df.select("*", *[_spaced(c).alias(f"_s_{n}") for n, c in cells.items()])
+    staged = staged.select(
+        "*", *[_first_token(F.col(f"_s_{n}")).alias(f"_f_{n}") for n in cells]
+    )
+    staged = staged.select(
+        "*",
+        *[_after_first(F.col(f"_s_{n}"), F.col(f"_f_{n}")).alias(f"_r_{n}") for n in cells],
+    )
+    return staged.select(
+        *keep,
+        *[_value(F.col(f"_s_{n}"), F.col(f"_f_{n}"), F.col(f"_r_{n}")).alias(n) for n in cells],
+    )
 
 
 def cents(x: Column) -> Column:

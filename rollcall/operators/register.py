@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.numbers import day_count
+from rollcall.functions.numbers import with_day_counts
 from rollcall.functions.text import is_blank, name_key, strip
 from rollcall.operators.files import locate_header, resolve_period_files
 from rollcall.operators.sql_snippets import day_count_sql, strip_sql
@@ -44,21 +44,34 @@ def _cell(i: int) -> Column:
     return F.get(F.col("cells"), i)
 
 
-def day_count_columns(blank_present: str = "zero") -> list[Column]:
-    """The seven parsed day counts of a raw row.
+def spread_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Spread raw rows over all task slots when the scan yields fewer partitions.
+
+    Parsing cells is CPU work; a scan of a few large files can produce fewer
+    partitions than the cluster has cores. Only then are the rows dealt out
+    round-robin; a scan that is already wide is left as it is (no shuffle).
+    """
+    slots = sheet_rows.sparkSession.sparkContext.defaultParallelism
+    if sheet_rows.rdd.getNumPartitions() < slots:
+        return sheet_rows.repartition(slots)
+    return sheet_rows
+
+
+def with_register_counts(df: DataFrame, blank_present: str = "zero") -> DataFrame:
+    """Add the seven parsed day counts of each raw row (column ``cells``).
 
     blank_present='zero' reads a blank present-days cell as 0 like any blank;
     'total' reads it as the row's total days (a full month present).
     """
     if blank_present not in ("zero", "total"):
         raise ValueError("blank_present must be 'zero' or 'total'")
-    cols = []
-    for name, pos in COUNT_COLUMNS:
-        value = day_count(_cell(pos))
-        if name == "Present_Days" and blank_present == "total":
-            value = F.when(is_blank(_cell(pos)), day_count(_cell(2))).otherwise(value)
-        cols.append(value.alias(name))
-    return cols
+    out = with_day_counts(df, {name: _cell(pos) for name, pos in COUNT_COLUMNS})
+    if blank_present == "total":
+        out = out.withColumn(
+            "Present_Days",
+            F.when(is_blank(_cell(3)), F.col("Total_Days")).otherwise(F.col("Present_Days")),
+        )
+    return out
 
 
 def clean_day_counts(sheet_rows: DataFrame) -> DataFrame:
@@ -66,7 +79,9 @@ def clean_day_counts(sheet_rows: DataFrame) -> DataFrame:
 
     Output: source, row_idx and the seven counts as doubles.
     """
-    return sheet_rows.select("source", "row_idx", *day_count_columns())
+    return with_register_counts(spread_rows(sheet_rows).select("source", "row_idx", "cells")).drop(
+        "cells"
+    )
 
 
 def canonical_names(sheet_rows: DataFrame, name_aliases: DataFrame) -> DataFrame:
@@ -134,21 +149,21 @@ def clean_register(
     """
     sources = chosen_sources(sheet_rows, sheet_files, period_manifest, month_calendar)
     rows = (
-        sheet_rows.select("source", "row_idx", "cells")
+        spread_rows(sheet_rows.select("source", "row_idx", "cells"))
         .join(sources, "source")
         .where(F.col("row_idx") > F.col("header_idx"))
         .where(~is_blank(_cell(1)))
     )
     aliases = name_aliases.select("alias", F.col("Employee_Name").alias("alias_name"))
-    named = rows.join(aliases, name_key(_cell(1)) == F.col("alias"), "left")
-    return named.select(
+    named = rows.join(aliases, name_key(_cell(1)) == F.col("alias"), "left").select(
         "source",
         "row_idx",
         *PERIOD_COLUMNS,
         _cell(0).alias("Sr_No"),
         F.coalesce("alias_name", strip(_cell(1))).alias("Employee_Name"),
-        *day_count_columns(blank_present),
+        "cells",
     )
+    return with_register_counts(named, blank_present).select(*REGISTER_COLUMNS)
 
 
 # Reference statements in DuckDB SQL over the input tables (views named after them).

@@ -42,8 +42,33 @@ def split_on_space(c: Column) -> Column:
 
 
 def is_header_cell(c: Column) -> Column:
-    """True for a cell that reads as a serial-number heading."""
-    return F.lower(strip(c)).isin(*HEADER_MARKERS)
+    """True for a cell that reads as a serial-number heading.
+
+    A cheap pattern test on the raw text runs first; only cells that could be
+    a heading pay for the Unicode-aware strip.
+    """
+    return F.when(F.lower(c).like("%sr%no%"), F.lower(strip(c)).isin(*HEADER_MARKERS)).otherwise(
+        F.when(c.isNotNull(), F.lit(False))
+    )
+
+
+# Separator used to test all cells of a row at once; a control character that
+# spreadsheet cells do not contain.
+_CELL_SEP = "\u0001"
+_HEADER_IN_ROW = r"(?U)(^|\u0001)\s*sr\. ?no\s*(\u0001|$)"
+
+
+def row_has_header_cell(cells: Column) -> Column:
+    """True when any cell of the row reads as a serial-number heading.
+
+    The cells are joined with a control-character separator and lower-cased,
+    so one code-generated test per row replaces a per-cell lambda; a cheap
+    pattern test runs before the regular expression.
+    """
+    joined = F.lower(F.array_join(cells, _CELL_SEP))
+    return F.coalesce(
+        F.when(joined.like("%sr%no%"), joined.rlike(_HEADER_IN_ROW)), F.lit(False)
+    )
 
 
 def file_base_name(path: Column | str) -> Column:

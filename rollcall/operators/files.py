@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import is_header_cell
+from rollcall.functions.text import row_has_header_cell
+from rollcall.operators.sql_snippets import strip_sql
 
 WORKBOOK_SUFFIX = ".xlsx"
 
@@ -58,7 +59,7 @@ def locate_header(sheet_rows: DataFrame) -> DataFrame:
     sheet costs one partial row per input partition, not a hot reducer.
     Output: source, header_idx.
     """
-    has_marker = F.exists("cells", is_header_cell)
+    has_marker = row_has_header_cell(F.col("cells"))
     return sheet_rows.groupBy("source").agg(
         F.min(F.when(has_marker, F.col("row_idx"))).alias("header_idx")
     )
@@ -83,8 +84,6 @@ FROM picked
 
 
 def _locate_header_sql() -> str:
-    from rollcall.operators.sql_snippets import strip_sql
-
     marker = f"len(list_filter(cells, lambda c: lower({strip_sql('c')}) IN ('sr.no', 'sr. no'))) > 0"
     return f"SELECT source, min(CASE WHEN {marker} THEN row_idx END) AS header_idx FROM sheet_rows GROUP BY source"
 

@@ -29,6 +29,10 @@ COUNT_COLUMNS = (
 COUNT_NAMES = tuple(name for name, _ in COUNT_COLUMNS)
 PERIOD_COLUMNS = ("Academic_Year", "Month", "Month_Num", "Year")
 
+# Largest file listing for which the per-workbook table is broadcast (about
+# 100 bytes per workbook, so well under 100 MB).
+MAX_BROADCAST_FILES = 500_000
+
 REGISTER_COLUMNS = (
     "source",
     "row_idx",
@@ -136,6 +140,7 @@ def clean_register(
     name_aliases: DataFrame,
     month_calendar: DataFrame,
     blank_present: str = "zero",
+    max_broadcast_files: int = MAX_BROADCAST_FILES,
 ) -> DataFrame:
     """The typed employee-month register of the chosen monthly sheets.
 
@@ -145,22 +150,32 @@ def clean_register(
     through the half-day parser, and period columns come from the month the
     file was chosen for, never from its name.
 
+    The per-workbook table (header row and period of each chosen file) is
+    broadcast to the sheet rows when the file listing proves it small
+    (``max_broadcast_files`` rows); beyond that the join is a shuffle join,
+    where adaptive execution splits the partition of an oversized workbook.
+    The sheet rows themselves are never the broadcast side.
+
     Output columns: REGISTER_COLUMNS.
     """
-    sources = chosen_sources(sheet_rows, sheet_files, period_manifest, month_calendar)
+    raw = spread_rows(sheet_rows.select("source", "row_idx", "cells"))
+    sources = chosen_sources(raw, sheet_files, period_manifest, month_calendar)
+    if sheet_files.count() <= max_broadcast_files:
+        # One row per listed workbook at most, so the listing bounds its size.
+        sources = F.broadcast(sources)
     rows = (
-        spread_rows(sheet_rows.select("source", "row_idx", "cells"))
-        .join(sources, "source")
+        raw.join(sources, "source")
         .where(F.col("row_idx") > F.col("header_idx"))
-        .where(~is_blank(_cell(1)))
+        .select("*", strip(_cell(1)).alias("_name"))
+        .where(F.col("_name") != "")
     )
     aliases = name_aliases.select("alias", F.col("Employee_Name").alias("alias_name"))
-    named = rows.join(aliases, name_key(_cell(1)) == F.col("alias"), "left").select(
+    named = rows.join(aliases, F.lower(F.col("_name")) == F.col("alias"), "left").select(
         "source",
         "row_idx",
         *PERIOD_COLUMNS,
         _cell(0).alias("Sr_No"),
-        F.coalesce("alias_name", strip(_cell(1))).alias("Employee_Name"),
+        F.coalesce("alias_name", "_name").alias("Employee_Name"),
         "cells",
     )
     return with_register_counts(named, blank_present).select(*REGISTER_COLUMNS)

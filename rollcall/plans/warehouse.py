@@ -14,9 +14,12 @@ import hashlib
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators.master import MASTER_COLUMNS, MASTER_SCHEMA, build_master
+from rollcall.operators.master import MASTER_COLUMNS, MASTER_SCHEMA, assemble_master
+from rollcall.operators.ratings import employee_dimension
+from rollcall.operators.register import clean_register
 from rollcall.sources.tables import read_inputs
 
 _BUILT: dict[tuple[str, str], str] = {}
@@ -59,9 +62,22 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_master(spark: SparkSession, base_dir: str, path: str | None = None) -> str:
-    """Build the master from the input tables in ``base_dir`` and write it; returns its path."""
+    """Build the master from the input tables in ``base_dir`` and write it; returns its path.
+
+    The register feeds both the per-employee totals and the fact rows, so it is
+    persisted (memory, spilling to disk) for the duration of the write: the
+    sheets are parsed once. A lost executor's blocks are recomputed from lineage.
+    """
     target = path or work_path(spark, "master", _input_key(base_dir))
-    write_master(build_master(read_inputs(spark, base_dir)), target)
+    t = read_inputs(spark, base_dir)
+    register = clean_register(
+        t.sheet_rows, t.sheet_files, t.period_manifest, t.name_aliases, t.month_calendar
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        employees = employee_dimension(register, t.staff_roster, t.rating_weights)
+        write_master(assemble_master(register, employees), target)
+    finally:
+        register.unpersist()
     _BUILT[(spark.sparkContext.applicationId, os.path.abspath(base_dir))] = target
     return target
 

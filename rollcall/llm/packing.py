@@ -118,7 +118,7 @@ def _batch(sequences: list[list[Piece]], first: int, complete: bool, id_type: pa
             "doc_tokens": pa.array(doc_tokens, pa.int64()),
             "sequence_id": pa.array(sequence, pa.int64()),
             "offset": pa.array(offset, pa.int64()),
-            "complete": pa.array([complete] * len(rows)),
+            "complete": pa.array([complete] * len(rows), pa.bool_()),
         }
     )
 

@@ -112,18 +112,23 @@ def find_secrets(
     ledger: str | None = None,
     rules: tuple[Rule, ...] = RULES,
     text_col: str = "text",
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Every row of ``versions`` as the struct ``row``, with the spans of its secrets.
+    """Every row of ``versions`` with the struct ``row`` and the spans of its secrets.
+
+    ``row`` has the columns in ``keep``, or all; without the text, findings are
+    joined to small rows.
 
     ``spans`` is sorted by start, then by the order of ``rules``; it is empty for
     texts without secrets. A null text counts as empty. Repeated rows are all
     returned. Without a ledger path, the run keeps a ledger of its own.
     """
     spark = versions.sparkSession
-    text = F.coalesce(F.col(f"row.{text_col}"), F.lit(""))
-    named = versions.select(F.struct("*").alias("row")).withColumn("blob", F.sha2(text, 256))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    blob = F.sha2(text, 256).alias("blob")
+    named = versions.select(F.struct(*(keep or versions.columns)).alias("row"), blob)
     ledger = ledger or fresh_path(spark, "llm/secret-ledger")
-    update_ledger(named.select("blob", text.alias("text")), ledger, rules)
+    update_ledger(versions.select(blob, text.alias("text")), ledger, rules)
     order = F.array(*[F.lit(r.key) for r in rules])
     placed = F.transform(
         F.filter(F.flatten(F.collect_list("spans")), lambda s: F.array_contains(order, s["rule"])),
@@ -140,7 +145,8 @@ def find_secrets(
         "spans",
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.substring_index(s["rule"], "/", 1).alias("kind")),
     )
-    return named.join(found, "blob", "left").select(
+    # merged at every size: a broadcast that only small inputs allow would make costs jump
+    return named.join(found.hint("merge"), "blob", "left").select(
         "row", "blob", F.coalesce(spans, F.array().cast("array<struct<start:int,end:int,kind:string>>")).alias("spans")
     )
 
@@ -162,9 +168,19 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, F.concat(end["done"], F.substring(text, end["at"] + 1, F.char_length(text)))).otherwise(text)
 
 
+def redact_secrets(docs: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """All rows of ``docs`` (text, perhaps n_chars) with a mark in place of each secret."""
+    found = find_secrets(docs, ledger, rules).select("row.*", "spans")
+    clean = found.withColumn("text", redact(F.col("text"), F.col("spans")))
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("n_chars")))
+    return clean.select(*docs.columns)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many secrets of each kind it holds, and where."""
-    found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    found = find_secrets(read_table(spark, folder, "documents"), keep=["doc_id"])
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

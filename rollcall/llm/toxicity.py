@@ -33,6 +33,8 @@ LEAST_EXAMPLES = 5
 LEAST_RATIO = 8.0
 #: How much the prior counts among the squared cosines of the neighbours.
 PRIOR_WEIGHT = 0.5
+#: Texts that score less are kept.
+TOXIC = 0.5
 
 
 def _forms(words: pa.Array) -> list[pa.Array]:
@@ -146,26 +148,38 @@ def fit_toxicity(examples: DataFrame) -> ToxicityIndex:
     )
 
 
+def _scores(index: ToxicityIndex, texts: pa.Array) -> tuple[np.ndarray, list[list]]:
+    """Each text's score and the ids of its nearest examples."""
+    bounds, codes, distinct = split_words(texts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    pairs = []
+    for form in _forms(distinct):
+        term = pc.fill_null(pc.index_in(form, index.terms), -1).to_numpy(zero_copy_only=False)[codes]
+        pairs.append(rows[term >= 0] * len(index.terms) + term[term >= 0])
+    pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+    scores, nearest = np.full(len(texts), index.prior), [[] for _ in range(len(texts))]
+    row, term = np.divmod(pairs, max(1, len(index.terms)))
+    for r in np.unique(row):
+        a, z = np.searchsorted(row, [r, r + 1])
+        weights = np.log1p(times[a:z]) * index.idf[term[a:z]]
+        found, cosines = index.nearest(term[a:z], weights / np.linalg.norm(weights))
+        votes = cosines**2 @ index.labels[found] + PRIOR_WEIGHT * index.prior
+        scores[r] = votes / (cosines @ cosines + PRIOR_WEIGHT)
+        nearest[r] = [index.ids[i] for i in found]
+    return scores, nearest
+
+
 def _score(index: ToxicityIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        bounds, codes, distinct = split_words(batch["text"])
-        rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        pairs = []
-        for form in _forms(distinct):
-            term = pc.fill_null(pc.index_in(form, index.terms), -1).to_numpy(zero_copy_only=False)[codes]
-            pairs.append(rows[term >= 0] * len(index.terms) + term[term >= 0])
-        pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
-        scores, nearest = np.full(len(batch), index.prior), [[] for _ in range(len(batch))]
-        row, term = np.divmod(pairs, max(1, len(index.terms)))
-        for r in np.unique(row):
-            a, z = np.searchsorted(row, [r, r + 1])
-            weights = np.log1p(times[a:z]) * index.idf[term[a:z]]
-            found, cosines = index.nearest(term[a:z], weights / np.linalg.norm(weights))
-            votes = cosines**2 @ index.labels[found] + PRIOR_WEIGHT * index.prior
-            scores[r] = votes / (cosines @ cosines + PRIOR_WEIGHT)
-            nearest[r] = [index.ids[i] for i in found]
-        columns = {c: batch[c] for c in batch.schema.names if c != "text"}
-        yield pa.record_batch({**columns, "score": pa.array(scores), "nearest": pa.array(nearest, pa.list_(batch["id"].type))})
+        scores, nearest = _scores(index, batch["text"])
+        yield pa.record_batch(
+            {"id": batch["id"], "score": pa.array(scores), "nearest": pa.array(nearest, pa.list_(batch["id"].type))}
+        )
+
+
+def _keep(index: ToxicityIndex, limit: float, text_col: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, text_col):
+        yield batch.filter(pa.array(_scores(index, batch[text_col])[0] < limit))
 
 
 def score_toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,6 +195,11 @@ def score_toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id"
     return texts.mapInArrow(partial(_score, index), f"id {id_type}, score double, nearest array<{id_type}>")
 
 
+def drop_toxic(docs: DataFrame, index: ToxicityIndex, limit: float = TOXIC, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns."""
+    return docs.mapInArrow(partial(_keep, index, limit, text_col), docs.schema)
+
+
 def document_index(spark: SparkSession, folder: str) -> ToxicityIndex:
     """An index of labelled documents, without those of the held-out fold."""
     labels = read_table(spark, folder, "labels").where(fold(F.col("doc_id"), 4) != 2)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from rollcall.llm.words import slices, split_words
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 32
 END_ID = 1
+WORDS_AT_ONCE = 500
+#: Larger slices repeat more words, each of which is encoded once.
+SLICE_BYTES = 16 << 20
 #: So many partitions leave their last, partly filled sequence to one merging task.
 MERGED_PARTITIONS = 1024
 
@@ -89,12 +93,34 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in one array, and the number of ids of each word.
+
+    Many words go to the tokenizer as one text, which takes half the time. A
+    control character that no word holds, and whose id is therefore found
+    nowhere else, marks where each word ends.
+    """
+    if not words:
+        return np.empty(0, np.uint32), np.empty(0, np.int64)
+    used = set("".join(words))
+    mark = next(c for c in map(chr, [*range(1, 9), *range(14, 28), *range(0xE000, 0xF8FF)]) if c not in used)
+    mark_ids = tokenizer.encode(mark, add_special_tokens=False).ids
+    if len(mark_ids) == 1:
+        texts = ["".join(f"{w} {mark} " for w in words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        marks = ids == mark_ids[0]
+        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
+    found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return np.concatenate(found), np.array([len(i) for i in found])
+
+
 def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    """Each text's ids. For a tokenizer that drops white space, so each distinct word is encoded once."""
+    """Each text's ids, for a tokenizer that drops white space and case: each distinct word is encoded once."""
     bounds, codes, distinct = split_words(texts)
-    words = [e.ids for e in tokenizer.encode_batch_fast(distinct.to_pylist(), add_special_tokens=False)]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    flat = np.fromiter((i for w in words for i in w), np.uint32, lengths.sum())
+    lowered = pc.if_else(pc.string_is_ascii(distinct), pc.ascii_lower(distinct), distinct).dictionary_encode()
+    codes, distinct = lowered.indices.to_numpy()[codes], lowered.dictionary
+    flat, lengths = _word_ids(tokenizer, distinct.to_pylist())
     starts = np.cumsum(lengths) - lengths
     taken = lengths[codes]
     ends = np.cumsum(taken)
@@ -139,7 +165,7 @@ def _packed(batches: Iterable[tuple[list[Piece], pa.DataType]], packer: Packer,
 
 def _pack_texts(definition: str, size: int, most_open: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def documents():
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=SLICE_BYTES):
             ids = [np.append(i, np.uint32(END_ID)) for i in token_ids(_tokenizer(definition), batch["text"])]
             yield [Piece(d, 0, i, len(i)) for d, i in zip(batch["doc_id"].to_pylist(), ids, strict=True)], batch["doc_id"].type
 
@@ -165,7 +191,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pieces of documents, each with its place in a sequence of at most ``size`` tokens.
 
-    ``tokenizer`` is the definition (JSON) of one that drops white space. Every
+    ``tokenizer`` is the definition (JSON) of one that drops white space and case. Every
     document is its ids and an end mark; a null text counts as empty and is the
     end mark alone. A piece has doc_id, start (the document's ids before it), ids
     (unsigned 32-bit, little-endian), doc_tokens, sequence_id and offset. All

@@ -57,6 +57,7 @@ class ClusterTree:
     def __init__(self, sample: np.ndarray, k: int = NEIGHBOURS, recall: float = RECALL):
         self.leaves: list[np.ndarray] = []
         self.root = self._node(sample, np.random.default_rng(0))
+        self.sample, self.sample_leaf = sample, self.leaf_of(sample)
         self.visits = self._calibrated(sample, k, recall)
 
     def _node(self, vectors: np.ndarray, rng: np.random.Generator) -> Node:
@@ -88,7 +89,6 @@ class ClusterTree:
 
     def _calibrated(self, sample: np.ndarray, k: int, recall: float) -> int:
         """The least number of leaves that hold the wanted share of the sample's neighbours."""
-        leaf = self.leaf_of(sample)
         ranks = []
         for i in range(0, len(sample), max(1, len(sample) // PROBES)):
             products = sample @ sample[i]
@@ -96,11 +96,18 @@ class ClusterTree:
             nearest = np.argsort(-products, kind="stable")[: min(k, len(sample) - 1)]
             place = np.empty(len(self.leaves), int)
             place[list(self.best_leaves(sample[i]))] = np.arange(1, len(self.leaves) + 1)
-            ranks.append(place[leaf[nearest]])
+            ranks.append(place[self.sample_leaf[nearest]])
         found = np.sort(np.concatenate(ranks))
         return int(found[min(len(found) - 1, int(recall * len(found)))]) if len(found) else 1
 
 
+    def floor(self, query: np.ndarray, leaves: list[int], k: int) -> float:
+        """A product that the k-th neighbour found in these leaves reaches, as the sample shows."""
+        near = np.isin(self.sample_leaf, leaves)
+        # one more than k, as the query itself may be in the sample
+        return float(np.partition(self.sample[near] @ query, -k - 1)[-k - 1]) - 1e-9 if near.sum() > k else -np.inf
+
+
 def _is_vector(vector: Column) -> Column:
     """Whether a vector takes part: not null, not zero, all components finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -119,11 +126,14 @@ def _place(tree: ClusterTree, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
             yield pa.record_batch({**{c: batch[c] for c in ("id", "vector")}, "leaf": pa.array(leaves.astype(np.int32))})
 
 
-def _visit(tree: ClusterTree, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit(tree: ClusterTree, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            leaves = [list(islice(tree.best_leaves(v), tree.visits)) for v in _matrix(batch["vector"])]
-            yield pa.record_batch({**{c: batch[c] for c in ("id", "vector")}, "leaves": pa.array(leaves, pa.list_(pa.int32()))})
+            vectors = _matrix(batch["vector"])
+            leaves = [list(islice(tree.best_leaves(v), tree.visits)) for v in vectors]
+            floors = [tree.floor(v, near, k) for v, near in zip(vectors, leaves, strict=True)]
+            columns = {"leaves": pa.array(leaves, pa.list_(pa.int32())), "floor": pa.array(floors)}
+            yield pa.record_batch({**{c: batch[c] for c in ("id", "vector")}, **columns})
 
 
 def _nearest_in_block(k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -132,8 +142,10 @@ def _nearest_in_block(k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
     if len(queries) and len(vectors):
         query_ids, ids, leaf = (t.to_numpy() for t in (queries["id"], vectors["id"], vectors["leaf"]))
         scores = _matrix(queries["vector"]) @ _matrix(vectors["vector"]).T
-        for query, row, leaves in zip(query_ids, scores, queries["leaves"].to_pylist(), strict=True):
-            open_to = np.flatnonzero(np.isin(leaf, leaves) & (ids != query))
+        floors, visited = queries["floor"].to_numpy(), queries["leaves"].to_pylist()
+        for query, row, floor, leaves in zip(query_ids, scores, floors, visited, strict=True):
+            open_to = np.flatnonzero((row >= floor) & (ids != query))
+            open_to = open_to[np.isin(leaf[open_to], leaves)]
             if len(open_to) > k:
                 kept = row[open_to]
                 open_to = open_to[kept >= np.partition(kept, -k)[-k]]
@@ -146,7 +158,7 @@ def _nearest_in_block(k: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
 
 def fit_tree(vectors: DataFrame, k: int = NEIGHBOURS, recall: float = RECALL) -> ClusterTree:
     """A tree for vectors (id, vector), fitted on SAMPLE of them chosen by a hash of their ids."""
-    sample: pd.DataFrame = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()
+    sample: pd.DataFrame = vectors.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toPandas()
     return ClusterTree(np.stack(sample["vector"].to_list()), k, recall)
 
 
@@ -176,7 +188,7 @@ def search_vectors(
     tree = fit_tree(vectors, k, recall)
     placed = saved(vectors.mapInArrow(partial(_place, tree), "id long, vector array<double>, leaf int"), "leaves")
     queries = saved(
-        rows.where(is_query).select(*as_vector).mapInArrow(partial(_visit, tree), "id long, vector array<double>, leaves array<int>"),
+        rows.where(is_query).select(*as_vector).mapInArrow(partial(_visit, tree, k), "id long, vector array<double>, leaves array<int>, floor double"),
         "queries",
     )
 

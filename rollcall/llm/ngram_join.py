@@ -8,7 +8,7 @@ overlap counted so far, and a branch ends as soon as the elements that remain
 cannot make up the overlap that is missing.
 
 Texts with equal sets are one class from the start. Where many classes meet at
-one element, they are first compared with a single leader; later only pairs
+one element, they are first compared with a few leading ones; later only pairs
 from different components are formed, so a large group of near copies never
 becomes all of its pairs.
 """
@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
@@ -35,8 +35,12 @@ PERCENT = 80
 #: A 5-gram is frequent from this number of texts on, or from this share of all texts if more.
 FREQUENT_TEXTS = 16
 FREQUENT_SHARE = 20_000
-#: Larger meetings at one 5-gram are first compared with a leader.
-CROWD = 32
+#: At each 5-gram, all classes are first compared with so many leading ones.
+LEADERS = 8
+#: The least number of bits in a sketch; it is quadrupled until it reaches the set's size.
+SKETCH_BITS = 1024
+#: Bits of the largest bitmap sent to all tasks: 64 MB.
+FILTER_BITS = 1 << 29
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,8 +77,17 @@ def _digest(grams: np.ndarray) -> int:
     return int.from_bytes(blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """For each of some classes of elements, whether their number is odd."""
+    bits = SKETCH_BITS
+    while bits < len(grams):
+        bits *= 4
+    odd = np.bincount(grams & np.uint64(bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every text its set's size and digest; besides, 5-grams that several texts of a batch share."""
+    """For every text its set's size, digest and sketch; besides, 5-grams that several texts of a batch share."""
     for batch in slices(batches):
         sets = ngram_sets(batch["text"])
         yield pa.record_batch(
@@ -83,6 +96,7 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "size": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": pa.array([_digest(s) for s in sets], pa.int64()),
                 "gram": pa.nulls(len(sets), pa.int64()),
+                "sketch": pa.array([_sketch(s) for s in sets], pa.list_(pa.int64())),
             }
         )
         grams, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -93,43 +107,60 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "size": pa.array(counts[shared], pa.int64()),
                 "digest": pa.nulls(shared.sum(), pa.int64()),
                 "gram": pa.array(grams[shared].view(np.int64)),
+                "sketch": pa.nulls(shared.sum(), pa.list_(pa.int64())),
             }
         )
 
 
 def _prefixes(frequent: np.ndarray, percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The prefix of every distinct set: its elements, each with its position."""
+    """The elements in the prefix of every distinct set."""
     seen: set[int] = set()
+    likely = np.zeros(1 << 22, bool)
+    likely[frequent & np.uint64(len(likely) - 1)] = True
     for batch in slices(batches):
-        grams, digests, sizes, places = [], [], [], []
+        grams, digests = [], []
         for s in ngram_sets(batch["text"]):
             digest = _digest(s)
             if not len(s) or digest in seen:
                 continue
             seen.add(digest)
             length = len(s) - -(-percent * len(s) // 100) + 1
-            late = np.isin(s, frequent, assume_unique=True)
+            late = likely[s & np.uint64(len(likely) - 1)]
+            if late.any():
+                at = np.searchsorted(frequent, s[late])
+                late[late] = frequent[np.minimum(at, len(frequent) - 1)] == s[late]
             prefix = np.concatenate([s[~late], s[late]])[:length]
             grams.append(prefix)
             digests.append(np.full(length, digest))
-            sizes.append(np.full(length, len(s)))
-            places.append(np.arange(length))
         if grams:
             yield pa.record_batch(
-                {
-                    "gram": np.concatenate(grams).view(np.int64),
-                    "digest": np.concatenate(digests),
-                    "size": np.concatenate(sizes).astype(np.int32),
-                    "place": np.concatenate(places).astype(np.int32),
-                }
+                {"gram": np.concatenate(grams).view(np.int64), "digest": np.concatenate(digests)}
             )
 
 
-def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bitmap(digests: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of every digest set, of FILTER_BITS at most.
+
+    It lets tasks pass over texts that no candidate pair needs. Beyond its full
+    size it only lets more texts through.
+    """
+    words = min(FILTER_BITS, 1 << (16 * digests.count() + 64).bit_length()) // 64
+    bit = F.pmod("digest", F.lit(words * 64))
+    set_bits = digests.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, int(pmod(digest, {words * 64}) & 63))").alias("bit"))
+    rows = set_bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _sets(wanted: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest and the elements of every wanted set, once for each task."""
+    seen: set[int] = set()
     for batch in slices(batches):
-        sets = ngram_sets(batch["text"])
+        found = {d: s for s in ngram_sets(batch["text"]) if len(s) and wanted[(d := _digest(s)) % len(wanted)] and d not in seen}
+        seen.update(found)
         yield pa.record_batch(
-            {"digest": pa.array([_digest(s) for s in sets], pa.int64()), "grams": pa.array([s.tobytes() for s in sets], pa.binary())}
+            {"digest": pa.array(found, pa.int64()), "grams": pa.array([s.tobytes() for s in found.values()], pa.binary())}
         )
 
 
@@ -158,80 +189,75 @@ def similar_sets(probe: np.ndarray, others: list[np.ndarray], percent: int = PER
     return similar
 
 
-def _links(percent: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for a, rows in frame.groupby("a", sort=False):
-            probe = np.frombuffer(rows["a_grams"].iloc[0], np.uint64)
-            keep = similar_sets(probe, [np.frombuffer(g, np.uint64) for g in rows["b_grams"]], percent)
-            yield pd.DataFrame({"a": a, "b": rows["b"][keep]})
+def _links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "b_grams"):
+        probes = batch["a"].to_numpy()
+        for a in np.unique(probes):
+            rows = np.flatnonzero(probes == a)
+            probe, *others = [
+                np.frombuffer(batch[side][int(i)].as_buffer(), np.uint64)
+                for side, i in [("a_grams", rows[0]), *[("b_grams", i) for i in rows]]
+            ]
+            linked = rows[similar_sets(probe, others, percent)]
+            yield pa.record_batch({"a": batch["a"].take(pa.array(linked)), "b": batch["b"].take(pa.array(linked))})
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sizes and sketches of a and b leave them a chance.
+
+    An element that only one of two sets has changes one bit of one sketch, so
+    sketches of equal length differ in no more bits than the sets in elements.
+    """
+    sizes = F.col("a_size") + F.col("b_size")
+    shared = F.ceil(percent * sizes / (100 + percent))
+    bits = F.aggregate(
+        F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more
+    )
+    fits = shared <= F.least("a_size", "b_size")
+    return F.when(fits, (F.size("a_sketch") != F.size("b_sketch")) | (bits <= sizes - 2 * shared)).otherwise(False)
+
+
+def _sketched(classes: DataFrame, side: str) -> DataFrame:
+    return classes.select(F.col("digest").alias(side), F.col("size").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch"))
 
 
 def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The candidate pairs (a, b) of digests that are similar."""
-    pairs = saved(pairs, "candidates")
+    """The pairs (a, b) of classes that are similar."""
     digests = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
     sets = saved(sets_of(digests), "sets")
     b_sets = sets.select(F.col("digest").alias("b"), F.col("grams").alias("b_grams"))
     a_sets = sets.select(F.col("digest").alias("a"), F.col("grams").alias("a_grams"))
     rows = pairs.join(b_sets, "b").join(a_sets, "a")
-    return saved(rows.mapInPandas(partial(_links, percent), "a long, b long"), "similar")
-
+    return saved(rows.mapInArrow(partial(_links, percent), "a long, b long"), "similar")
 
-def _same_size(a: str, b: str, percent: int):
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-
-def _leader_pairs(meetings: DataFrame, percent: int) -> DataFrame:
-    """At each crowded 5-gram, every class with the class that leads it."""
-    return (
-        meetings.where((F.col("classes") > CROWD) & (F.col("digest") != F.col("leader.digest")))
-        .where(_same_size("size", "leader.size", percent))
-        .select(F.col("leader.digest").alias("a"), F.col("digest").alias("b"))
-        .distinct()
-    )
+def _first_pairs(meetings: DataFrame) -> DataFrame:
+    """At each 5-gram, all classes with those that lead it. Of few classes, these are all pairs."""
+    leaders = meetings.where(F.col("place") <= LEADERS).select("gram", F.col("digest").alias("a"))
+    return leaders.join(meetings.withColumnRenamed("digest", "b"), "gram").where("a < b").select("a", "b")
 
 
-def _open_pairs(meetings: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes of different components that may still be similar.
-
-    Up to the last shared element of two prefixes, all shared elements are
-    counted; after it, at most the shorter remainder can be shared.
-    """
-    root = known.select(F.col("node").alias("digest"), "root")
-    leader_root = known.select(F.col("node").alias("leader_digest"), F.col("root").alias("leader_root"))
+def _other_pairs(meetings: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Behind the leading classes, those outside the first leader's component with all of other components."""
+    root = roots.select(F.col("node").alias("digest"), "root")
+    leader_root = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root"))
     rows = saved(
-        meetings.withColumn("leader_digest", F.col("leader.digest"))
+        meetings.where(F.col("place") > LEADERS)
         .join(root, "digest", "left")
-        .join(leader_root, "leader_digest", "left")
-        .select(
-            "gram",
-            "digest",
-            "size",
-            "place",
-            F.coalesce("root", "digest").alias("root"),
-            F.coalesce("leader_root", "leader_digest").alias("leader_root"),
-        ),
-        "meetings",
+        .join(leader_root, "leader", "left")
+        .select("gram", "digest", F.coalesce("root", "digest").alias("root"), F.coalesce("leader_root", "leader").alias("leader_root")),
+        "crowds",
     )
-    a = rows.where("root != leader_root").select("gram", *[F.col(c).alias(f"a_{c}") for c in ("digest", "size", "place", "root", "leader_root")])
-    b = rows.select("gram", *[F.col(c).alias(f"b_{c}") for c in ("digest", "size", "place", "root")])
-    once = (F.col("b_root") == F.col("a_leader_root")) | (F.col("a_digest") < F.col("b_digest"))
-    first = F.col("a_digest") < F.col("b_digest")
-    shared = (
-        a.join(b, "gram")
-        .where((F.col("a_root") != F.col("b_root")) & once & _same_size("a_size", "b_size", percent))
-        .select(
-            F.least("a_digest", "b_digest").alias("a"),
-            F.greatest("a_digest", "b_digest").alias("b"),
-            (F.col("a_size") + F.col("b_size")).alias("sizes"),
-            F.when(first, F.col("a_size") - F.col("a_place")).otherwise(F.col("b_size") - F.col("b_place")).alias("a_rest"),
-            F.when(first, F.col("b_size") - F.col("b_place")).otherwise(F.col("a_size") - F.col("a_place")).alias("b_rest"),
-        )
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("shared"), F.min("a_rest").alias("a_rest"), F.min("b_rest").alias("b_rest"), F.first("sizes").alias("sizes"))
+    outside = rows.where("root != leader_root").select("gram", F.col("digest").alias("a"), F.col("root").alias("a_root"))
+    all_b = rows.withColumnRenamed("digest", "b").join(_sketched(classes, "b"), "b")
+    return (
+        outside.join(_sketched(classes, "a"), "a")
+        .join(all_b, "gram")
+        .where("a_root != root and (a < b or root = leader_root)")
+        .where(_may_be_similar(percent))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
     )
-    most = F.col("shared") - 1 + F.least("a_rest", "b_rest")
-    return shared.where((100 + percent) * most >= percent * F.col("sizes")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,39 +273,50 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    profiles = saved(texts.mapInArrow(_profiles, f"id {id_type}, size long, digest long, gram long"), "profiles")
+    profiles = saved(
+        texts.mapInArrow(_profiles, f"id {id_type}, size long, digest long, gram long, sketch array<long>"), "profiles"
+    )
     rows = profiles.where("digest is not null")
     least = max(FREQUENT_TEXTS, rows.count() // FREQUENT_SHARE)
     common = profiles.where("gram is not null").groupBy("gram").agg(F.sum("size").alias("texts")).where(F.col("texts") >= least)
     frequent = np.sort(common.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
-
-    prefixes = texts.select("text").mapInArrow(
-        partial(_prefixes, frequent, percent), "gram long, digest long, size int, place int"
-    ).repartition("gram")
-    met = prefixes.groupBy("gram").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least < most")
-    meetings = saved(prefixes.join(met.select("gram"), "gram", "left_semi").distinct(), "met")
-    crowds = saved(
-        meetings.groupBy("gram").agg(F.count(F.lit(1)).alias("classes"), F.min(F.struct("digest", "size")).alias("leader")), "crowds"
+    classes = saved(
+        rows.where("size > 0")
+        .groupBy("digest")
+        .agg(F.min("id").alias("id"), F.any_value("size").alias("size"), F.any_value("sketch").alias("sketch")),
+        "classes",
     )
-    meetings = meetings.join(crowds, "gram")
 
-    chosen = rows.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"))
+    at_gram = Window.partitionBy("gram")
+    meetings = saved(
+        texts.select("text")
+        .mapInArrow(partial(_prefixes, frequent, percent), "gram long, digest long")
+        .withColumn("leader", F.min("digest").over(at_gram))
+        .withColumn("last", F.max("digest").over(at_gram))
+        .withColumn("place", F.dense_rank().over(at_gram.orderBy("digest")))
+        .where("leader < last")
+        .drop("last")
+        .distinct(),
+        "meetings",
+    )
 
     def sets_of(digests: DataFrame) -> DataFrame:
-        ids = saved(chosen.join(digests, "digest", "left_semi").select("id"), "chosen")
-        return texts.join(ids, "id", "left_semi").select("text").mapInArrow(_sets, "digest long, grams binary").dropDuplicates(["digest"])
-
-    links = _verified(_leader_pairs(meetings, percent), sets_of, percent)
-    known = saved(connected_components(links), "known")
-    links = links.union(_verified(_open_pairs(meetings, known, percent), sets_of, percent))
-    roots = saved(connected_components(links), "roots").withColumnRenamed("node", "digest")
-    classes = (
-        chosen.join(roots, "digest", "left")
-        .select("digest", F.coalesce("root", "digest").alias("root"), "id")
+        sets = texts.select("text").mapInArrow(partial(_sets, _bitmap(digests)), "digest long, grams binary")
+        return sets.dropDuplicates(["digest"])
+
+    pairs = _first_pairs(meetings).distinct().join(_sketched(classes, "a"), "a").join(_sketched(classes, "b"), "b")
+    first = saved(pairs.where(_may_be_similar(percent)).select("a", "b"), "first-pairs")
+    links = _verified(first, sets_of, percent)
+    roots = saved(connected_components(links), "roots")
+    others = saved(_other_pairs(meetings, roots, classes, percent).join(first, ["a", "b"], "left_anti"), "other-pairs")
+    if not others.isEmpty():
+        links = links.union(_verified(others, sets_of, percent))
+        roots = saved(connected_components(links), "roots")
+    named = classes.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
+        "digest", F.coalesce("root", "digest").alias("root"), "id"
     )
-    classes = saved(classes, "classes")
-    smallest = saved(classes.groupBy("root").agg(F.min("id").alias("component_id")), "components")
-    named = saved(classes.join(smallest, "root").select("digest", "component_id"), "named")
+    smallest = saved(named.groupBy("root").agg(F.min("id").alias("component_id")), "components")
+    named = saved(named.join(smallest, "root").select("digest", "component_id"), "named")
     own = F.col("id").isNull() | (F.col("size") == 0)
     return rows.join(named, "digest", "left").select(
         F.col("id").alias(id_col),
@@ -288,6 +325,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     )
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose id is not the smallest of their group of near duplicates."""
+    found = near_duplicates(docs, percent, id_col, text_col)
+    dropped = saved(found.where(F.col(id_col) != F.col("component_id")).select(id_col), "dropped")
+    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -12,35 +12,15 @@ from pyspark.sql import functions as F
 # Quantiles reported per month.
 QUANTILES = (0.25, 0.50, 0.75, 0.90)
 
-# Relative standard error of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-# Below this estimate a month is recounted exactly: small counts must be exact,
-# and the sketch's error bound keeps every true count under 1000 below it.
-EXACT_BELOW = 2000
+# Binary logarithm of the number of hashes that a headcount sketch keeps. Up to
+# so many names the count is exact; beyond, it stays within about 1 %.
+SKETCH_LOG_SIZE = 14
 
 
 def approx_monthly_headcount(m: DataFrame) -> DataFrame:
-    """Estimated distinct staff per month; small months are counted exactly.
-
-    The sketch pass aggregates every month in constant memory. Months whose
-    estimate is small are then counted exactly over just their rows (a cheap
-    pass, since those months are small by name count), so counts below a
-    thousand are exact while large months stay within a few percent.
-    """
-    estimates = m.groupBy("Year", "Month_Num").agg(
-        F.approx_count_distinct("Employee_Name", DISTINCT_RSD).alias("_est")
-    )
-    small = estimates.where(F.col("_est") < EXACT_BELOW).select("Year", "Month_Num")
-    exact = (
-        m.join(F.broadcast(small), ["Year", "Month_Num"], "left_semi")
-        .groupBy("Year", "Month_Num")
-        .agg(F.count_distinct("Employee_Name").alias("_exact"))
-    )
-    return estimates.join(exact, ["Year", "Month_Num"], "left").select(
-        "Year",
-        "Month_Num",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("Staff_Count_Approx"),
-    )
+    """Estimated distinct staff per month, in one pass and constant memory for each month."""
+    count = F.theta_sketch_estimate(F.theta_sketch_agg("Employee_Name", SKETCH_LOG_SIZE))
+    return m.groupBy("Year", "Month_Num").agg(count.cast("double").alias("Staff_Count_Approx"))
 
 
 def approx_attendance_quantiles(m: DataFrame, accuracy: int = 10000) -> DataFrame:

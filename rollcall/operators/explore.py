@@ -692,18 +692,18 @@ def decliner_series(m: DataFrame, k: int = 3) -> DataFrame:
     year), exploded per chosen employee; no cross join is involved.
     """
     top = (
-        steepest_decliners(m)
+        steepest_decliners(m, k)
         .select(
             "Employee_Name",
             F.row_number()
             .over(Window.orderBy(F.asc_nulls_last("MoM_Avg_Change"), "Employee_Name"))
             .alias("Rank"),
         )
-        .where(F.col("Rank") <= k)
     )
     months = m.select(F.array_sort(F.collect_set("Month_Num"))).scalar()
     frame = top.select("Rank", "Employee_Name", F.explode(months).alias("Month_Num"))
-    cells = employee_month_means(m).select("Employee_Name", "Month_Num", "Attendance_Pct")
+    chosen = m.join(F.broadcast(top.select("Employee_Name")), "Employee_Name", "left_semi")
+    cells = employee_month_means(chosen).select("Employee_Name", "Month_Num", "Attendance_Pct")
     return (
         frame.join(cells, ["Employee_Name", "Month_Num"], "left")
         .select(F.col("Rank").cast("int"), "Employee_Name", "Month_Num", "Attendance_Pct")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import approx, explore, files, quality, ratings, register, reports, scorecard
+from rollcall.operators import approx, deliveries, explore, files, quality, ratings, register, reports, scorecard
 from rollcall.operators import payroll as pay
 from rollcall.plans import catalog
 from rollcall.plans.warehouse import fresh_path, master_table, publish_master, read_master
@@ -343,3 +343,21 @@ def approx_monthly_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_attendance_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_attendance_quantiles(master_table(spark, base_dir))
+
+
+# --- follow-up with the schools ------------------------------------------------
+
+
+def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_inputs(spark, base_dir)
+    return deliveries.late_deliveries(t.period_manifest, t.sheet_files, t.month_calendar)
+
+
+def skipped_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_inputs(spark, base_dir)
+    return deliveries.skipped_months(t.sheet_rows, t.sheet_files, t.period_manifest)
+
+
+def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_inputs(spark, base_dir)
+    return deliveries.name_variants(t.sheet_rows, t.name_aliases)

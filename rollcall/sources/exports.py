@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rollcall.operators.master import MASTER_COLUMNS, MASTER_SCHEMA
 
 # CSV dialect of the hand-over files: comma-separated, '"' quoting with inner
 # quotes doubled, NULL as an empty field, one header line per file.
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": ""}
+# Spaces around values and line breaks within them are kept.
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# A file with quoted line breaks is read by one task, so files are kept small.
+MAX_ROWS_PER_FILE = 1_000_000
 
 
 def export_master_csv(m: DataFrame, path: str) -> None:
@@ -18,7 +30,9 @@ def export_master_csv(m: DataFrame, path: str) -> None:
     Every task writes its own part file, so the export scales with the cluster;
     decimals keep their scale (27.5, 11400.00).
     """
-    m.select(*MASTER_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    m.select(*MASTER_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).option(
+        "maxRecordsPerFile", MAX_ROWS_PER_FILE
+    ).csv(path)
 
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -28,13 +42,24 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     with another number of fields or a value that does not fit its type fails
     the read with an error naming the file.
     """
-    return (
-        spark.read.schema(MASTER_SCHEMA)
-        .options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    header = tuple(reader.csv(path).columns)
+    if header != tuple(MASTER_COLUMNS):
+        raise ValueError(f"the header of {path} is {header}, not {tuple(MASTER_COLUMNS)}")
+    as_text = StructType([StructField(f.name, StringType()) for f in MASTER_SCHEMA.fields])
+    texts = reader.schema(as_text).option("enforceSchema", "false").option("mode", "FAILFAST").csv(path)
+    return texts.select(*[_exact_value(f).alias(f.name) for f in MASTER_SCHEMA.fields])
+
+
+def _exact_value(field: StructField) -> Column:
+    """The text column as its type; a value that the type would change stops the read."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        return text
+    value = text.try_cast(field.dataType)
+    exact = text.try_cast("decimal(38,12)") == value.cast("decimal(38,12)")
+    error = F.raise_error(F.concat(F.lit(f"{field.name} can't hold "), text)).cast(field.dataType)
+    return F.when(text.isNull() | exact, value).otherwise(error)
 
 
 def load_master_csv(spark: SparkSession, path: str, target: str) -> DataFrame:

@@ -7,10 +7,11 @@ text are laid out as a prefix tree: sets with a common beginning share the
 overlap counted so far, and a branch ends as soon as the elements that remain
 cannot make up the overlap that is missing.
 
-Texts with equal sets are one class from the start. Where many classes meet at
-one element, they are first compared with a few leading ones; later only pairs
-from different components are formed, so a large group of near copies never
-becomes all of its pairs.
+Texts with equal sets are one class from the start. The classes that meet at an
+element are a crowd; elements with the same classes give one crowd. All classes
+of a crowd are first compared with a few leading ones. Later only pairs from
+different components are formed, so a large group of near copies never becomes
+all of its pairs.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ PERCENT = 80
 #: A 5-gram is frequent from this number of texts on, or from this share of all texts if more.
 FREQUENT_TEXTS = 16
 FREQUENT_SHARE = 20_000
-#: At each 5-gram, all classes are first compared with so many leading ones.
+#: In each crowd, all classes are first compared with so many leading ones.
 LEADERS = 8
+#: So many earlier crowds are remembered to tell whether two classes have met before.
+EARLIER_CROWDS = 8
 #: The least number of bits in a sketch; it is quadrupled until it reaches the set's size.
 SKETCH_BITS = 1024
 #: Bits of the largest bitmap sent to all tasks: 64 MB.
@@ -232,28 +235,44 @@ def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], perce
 
 
 def _first_pairs(meetings: DataFrame) -> DataFrame:
-    """At each 5-gram, all classes with those that lead it. Of few classes, these are all pairs."""
-    leaders = meetings.where(F.col("place") <= LEADERS).select("gram", F.col("digest").alias("a"))
-    return leaders.join(meetings.withColumnRenamed("digest", "b"), "gram").where("a < b").select("a", "b")
+    """In each crowd, all classes with those that lead it."""
+    leaders = meetings.where("leads").select("crowd", F.col("digest").alias("a"))
+    return leaders.join(meetings.withColumnRenamed("digest", "b"), "crowd").where("a < b").select("a", "b")
 
 
 def _other_pairs(meetings: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Behind the leading classes, those outside the first leader's component with all of other components."""
+    """Behind the leading classes, those outside a crowd's largest component with all of other components.
+
+    Near copies meet in many crowds. Each row names the crowds that its class was in just before, and a pair that
+    has met in one of them is not formed again.
+    """
     root = roots.select(F.col("node").alias("digest"), "root")
-    leader_root = roots.select(F.col("node").alias("leader"), F.col("root").alias("leader_root"))
-    rows = saved(
-        meetings.where(F.col("place") > LEADERS)
+    followers = saved(
+        meetings.where("not leads")
         .join(root, "digest", "left")
-        .join(leader_root, "leader", "left")
-        .select("gram", "digest", F.coalesce("root", "digest").alias("root"), F.coalesce("leader_root", "leader").alias("leader_root")),
+        .select("crowd", "digest", F.coalesce("root", "digest").alias("root")),
+        "followers",
+    )
+    mixed = (
+        followers.groupBy("crowd", "root")
+        .agg(F.count(F.lit(1)).alias("classes"))
+        .groupBy("crowd")
+        .agg(F.max_by("root", "classes").alias("main"), F.count(F.lit(1)).alias("components"))
+        .where("components > 1")
+    )
+    just_before = Window.partitionBy("digest").orderBy("crowd").rowsBetween(-EARLIER_CROWDS, -1)
+    rows = saved(
+        followers.join(mixed.drop("components"), "crowd").withColumn("before", F.collect_list("crowd").over(just_before)),
         "crowds",
     )
-    outside = rows.where("root != leader_root").select("gram", F.col("digest").alias("a"), F.col("root").alias("a_root"))
+    outside = rows.where("root != main").select(
+        "crowd", F.col("digest").alias("a"), F.col("root").alias("a_root"), F.col("before").alias("a_before")
+    )
     all_b = rows.withColumnRenamed("digest", "b").join(_sketched(classes, "b"), "b")
     return (
         outside.join(_sketched(classes, "a"), "a")
-        .join(all_b, "gram")
-        .where("a_root != root and (a < b or root = leader_root)")
+        .join(all_b, "crowd")
+        .where("a_root != root and (a < b or root = main) and not arrays_overlap(a_before, before)")
         .where(_may_be_similar(percent))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
@@ -291,11 +310,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     meetings = saved(
         texts.select("text")
         .mapInArrow(partial(_prefixes, frequent, percent), "gram long, digest long")
-        .withColumn("leader", F.min("digest").over(at_gram))
-        .withColumn("last", F.max("digest").over(at_gram))
-        .withColumn("place", F.dense_rank().over(at_gram.orderBy("digest")))
-        .where("leader < last")
-        .drop("last")
+        .repartition("gram")
+        .distinct()
+        .withColumn("crowd", F.bit_xor("digest").over(at_gram))
+        .withColumn("place", F.row_number().over(at_gram.orderBy("digest")))
+        .where("place > 1 or crowd != digest")
+        .select("crowd", "digest", (F.col("place") <= LEADERS).alias("leads"))
         .distinct(),
         "meetings",
     )

@@ -142,3 +142,30 @@ def roster_with_ratings(staff_roster: DataFrame, ratings: DataFrame) -> DataFram
         .drop("_score")
     )
 
+
+def misfit_appraisals(appraisals: DataFrame) -> DataFrame:
+    """Appraisals whose stars are missing or outside 1 to 5."""
+    return appraisals.where(~F.coalesce(F.col("stars").between(1, 5), F.lit(False)))
+
+
+def rate_from_appraisals(register: DataFrame, appraisals: DataFrame) -> DataFrame:
+    """Annual ratings that start from appraisal stars (Employee_Name, stars) instead of a draw.
+
+    Employees without an appraisal from 1 to 5 start from the neutral score.
+    """
+    stars = appraisals.where(F.col("stars").between(1, 5)).select("Employee_Name", F.col("stars").cast("int").alias("stars"))
+    score = penalised_score(F.col("base_stars"), F.col("total_lwp"), F.col("total_late") + F.col("total_early"))
+    return (
+        employee_totals(register)
+        .join(stars, "Employee_Name", "left")
+        .select(
+            "Employee_Name",
+            F.col("stars").isNotNull().alias("appraised"),
+            F.coalesce("stars", F.lit(NEUTRAL_SCORE)).alias("base_stars"),
+            "total_lwp",
+            "total_late",
+            "total_early",
+        )
+        .withColumn("Performance_Score", score)
+        .withColumn("Performance_Label", rating_label(F.col("Performance_Score")))
+    )

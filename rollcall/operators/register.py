@@ -110,29 +110,69 @@ def canonical_names(sheet_rows: DataFrame, name_aliases: DataFrame) -> DataFrame
     )
 
 
+def revised_copies(sheet_files: DataFrame) -> DataFrame:
+    """The path of every workbook of which the same folder holds a revised copy, and the copy's path."""
+    original_name = F.regexp_replace("file_name", r"_revised\.xlsx$", ".xlsx")
+    copies = sheet_files.where(F.col("file_name").endswith("_revised.xlsx")).select(
+        "folder", original_name.alias("file_name"), F.col("path").alias("revised")
+    )
+    return sheet_files.join(copies, ["folder", "file_name"]).groupBy(F.col("path").alias("source")).agg(F.min("revised").alias("revised"))
+
+
 def chosen_sources(
     sheet_rows: DataFrame,
     sheet_files: DataFrame,
     period_manifest: DataFrame,
     month_calendar: DataFrame,
+    use_revised: bool = False,
 ) -> DataFrame:
     """One row per (source, month) to load: its header row and period columns.
 
     Sheets without a header and months without a file drop out here. This
-    table has one row per delivered workbook, never one per sheet row.
-    Output: source, header_idx, Academic_Year, Month, Month_Num, Year.
+    table has one row per delivered workbook, never one per sheet row. With
+    ``use_revised``, a revised copy with a header takes its original's place.
+    Output: source, header_idx, folder, Academic_Year, Month, Month_Num, Year.
     """
     calendar = F.broadcast(month_calendar.select(*PERIOD_COLUMNS).dropDuplicates(["Month"]))
     chosen = (
         resolve_period_files(period_manifest, sheet_files)
         .where(F.col("path").isNotNull())
-        .select(F.col("path").alias("source"), "Month")
+        .select(F.col("path").alias("source"), "folder", "Month")
         .join(calendar, "Month")
     )
     headers = locate_header(sheet_rows).where(F.col("header_idx").isNotNull())
+    if use_revised:
+        usable = revised_copies(sheet_files).join(headers.select(F.col("source").alias("revised")), "revised")
+        chosen = chosen.join(usable, "source", "left").withColumn("source", F.coalesce("revised", "source")).drop("revised")
     return chosen.join(headers, "source")
 
 
+def register_rows(raw: DataFrame, sources: DataFrame, name_aliases: DataFrame, blank_present: str = "zero") -> DataFrame:
+    """The employee rows of some sheets, with canonical names and parsed day counts.
+
+    sources has source, header_idx and any columns to keep. ``in_alias_table``
+    tells whether the alias table knows the name.
+    """
+    kept = [c for c in sources.columns if c not in ("source", "header_idx")]
+    rows = (
+        raw.join(sources, "source")
+        .where(F.col("row_idx") > F.col("header_idx"))
+        .select("*", strip(_cell(1)).alias("_name"))
+        .where(F.col("_name") != "")
+    )
+    aliases = name_aliases.select("alias", F.col("Employee_Name").alias("alias_name"))
+    named = rows.join(aliases, F.lower(F.col("_name")) == F.col("alias"), "left").select(
+        "source",
+        "row_idx",
+        *kept,
+        _cell(0).alias("Sr_No"),
+        F.coalesce("alias_name", "_name").alias("Employee_Name"),
+        F.col("alias").isNotNull().alias("in_alias_table"),
+        "cells",
+    )
+    return with_register_counts(named, blank_present).drop("cells")
+
+
 def clean_register(
     sheet_rows: DataFrame,
     sheet_files: DataFrame,
@@ -141,6 +181,8 @@ def clean_register(
     month_calendar: DataFrame,
     blank_present: str = "zero",
     max_broadcast_files: int = MAX_BROADCAST_FILES,
+    use_revised: bool = False,
+    all_columns: bool = False,
 ) -> DataFrame:
     """The typed employee-month register of the chosen monthly sheets.
 
@@ -156,29 +198,16 @@ def clean_register(
     where adaptive execution splits the partition of an oversized workbook.
     The sheet rows themselves are never the broadcast side.
 
-    Output columns: REGISTER_COLUMNS.
+    With ``use_revised``, revised copies are read instead of their originals.
+    Output columns: REGISTER_COLUMNS; with ``all_columns`` also folder and in_alias_table.
     """
     raw = spread_rows(sheet_rows.select("source", "row_idx", "cells"))
-    sources = chosen_sources(raw, sheet_files, period_manifest, month_calendar)
+    sources = chosen_sources(raw, sheet_files, period_manifest, month_calendar, use_revised)
     if sheet_files.count() <= max_broadcast_files:
         # One row per listed workbook at most, so the listing bounds its size.
         sources = F.broadcast(sources)
-    rows = (
-        raw.join(sources, "source")
-        .where(F.col("row_idx") > F.col("header_idx"))
-        .select("*", strip(_cell(1)).alias("_name"))
-        .where(F.col("_name") != "")
-    )
-    aliases = name_aliases.select("alias", F.col("Employee_Name").alias("alias_name"))
-    named = rows.join(aliases, F.lower(F.col("_name")) == F.col("alias"), "left").select(
-        "source",
-        "row_idx",
-        *PERIOD_COLUMNS,
-        _cell(0).alias("Sr_No"),
-        F.coalesce("alias_name", "_name").alias("Employee_Name"),
-        "cells",
-    )
-    return with_register_counts(named, blank_present).select(*REGISTER_COLUMNS)
+    rows = register_rows(raw, sources, name_aliases, blank_present)
+    return rows if all_columns else rows.select(*REGISTER_COLUMNS)
 
 
 # Reference statements in DuckDB SQL over the input tables (views named after them).

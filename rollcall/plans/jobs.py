@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import approx, deliveries, explore, files, quality, ratings, register, reports, scorecard
+from rollcall.operators import approx, deliveries, explore, files, quality, ratings, register, reports, scorecard, staffing
 from rollcall.operators import payroll as pay
 from rollcall.plans import catalog
-from rollcall.plans.warehouse import fresh_path, master_table, publish_master, read_master
+from rollcall.plans.pay_run import publish_pay_run
+from rollcall.plans.warehouse import fresh_path, input_path, master_table, publish_master, read_master
 from rollcall.sources import exports
 from rollcall.sources.tables import read_inputs
 
 
-def _register(spark: SparkSession, base_dir: str, blank_present: str = "zero") -> DataFrame:
+def _register(spark: SparkSession, base_dir: str, blank_present: str = "zero", **options: bool) -> DataFrame:
     t = read_inputs(spark, base_dir)
     return register.clean_register(
         t.sheet_rows,
@@ -28,6 +29,7 @@ def _register(spark: SparkSession, base_dir: str, blank_present: str = "zero") -
         t.name_aliases,
         t.month_calendar,
         blank_present=blank_present,
+        **options,
     )
 
 
@@ -361,3 +363,31 @@ def skipped_months(spark: SparkSession, base_dir: str) -> DataFrame:
 def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_inputs(spark, base_dir)
     return deliveries.name_variants(t.sheet_rows, t.name_aliases)
+
+
+def suggest_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    roster = read_inputs(spark, base_dir).staff_roster
+    return staffing.suggest_aliases(_register(spark, base_dir, all_columns=True), roster)
+
+
+def revised_sheet_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_inputs(spark, base_dir)
+    return staffing.revised_sheet_changes(t.sheet_rows, t.sheet_files, t.name_aliases)
+
+
+# --- staff and schools over the year -------------------------------------------
+
+
+def payroll_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the pay lines and the rows set aside, then return the pay lines."""
+    register = _register(spark, base_dir, use_revised=True)
+    return publish_pay_run(register, read_inputs(spark, base_dir).staff_roster, input_path(spark, "pay_run", base_dir))
+
+
+def service_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staffing.service_spells(_register(spark, base_dir, all_columns=True), read_inputs(spark, base_dir).month_calendar)
+
+
+def school_annual_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_inputs(spark, base_dir)
+    return staffing.school_annual_summary(_register(spark, base_dir, all_columns=True), t.staff_roster, t.period_manifest)

@@ -51,6 +51,11 @@ def _input_key(base_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
 
 
+def input_path(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The one path for the output ``name`` of the inputs in ``base_dir``."""
+    return work_path(spark, name, _input_key(base_dir))
+
+
 def write_master(master: DataFrame, path: str) -> None:
     """Write the master partitioned by Year and Month_Num, replacing any earlier output."""
     master.write.mode("overwrite").partitionBy("Year", "Month_Num").parquet(path)
@@ -68,7 +73,7 @@ def publish_master(spark: SparkSession, base_dir: str, path: str | None = None)
     persisted (memory, spilling to disk) for the duration of the write: the
     sheets are parsed once. A lost executor's blocks are recomputed from lineage.
     """
-    target = path or work_path(spark, "master", _input_key(base_dir))
+    target = path or input_path(spark, "master", base_dir)
     t = read_inputs(spark, base_dir)
     register = clean_register(
         t.sheet_rows, t.sheet_files, t.period_manifest, t.name_aliases, t.month_calendar

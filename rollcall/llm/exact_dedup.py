@@ -48,7 +48,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "row",
         rank.alias("rank"),
         F.sha2(without_spaces(text), 256).alias("digest"),
-        F.left(without_spaces(F.left(text, F.lit(2 * HEAD_CHARS))), F.lit(HEAD_CHARS)).alias("head"),
+        F.left(without_spaces(text), F.lit(HEAD_CHARS)).alias("head"),
     )
     crowded = F.broadcast(_crowded_texts(texts, most_rows))
     runs = F.ceil(F.col("copies") / most_rows)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.labelled import fold, labelled_examples
+from rollcall.llm.labelled import fold, half_positive, labelled_examples
 from rollcall.llm.tables import read_table, saved
 from rollcall.llm.words import slices, split_words
 
@@ -74,12 +74,14 @@ class ToxicityIndex(NamedTuple):
     """The labelled examples as a block-max inverted index.
 
     ``bounds[t, b]`` is the greatest weight of term t in block b; the postings
-    of that pair start at ``starts[t * blocks + b]``.
+    of that pair start at ``starts[t * blocks + b]``. ``stands_for`` is the number
+    of labelled texts that each example speaks for.
     """
 
     terms: pa.Array
     idf: np.ndarray
     labels: np.ndarray
+    stands_for: np.ndarray
     ids: list
     bounds: np.ndarray
     starts: np.ndarray
@@ -106,11 +108,16 @@ class ToxicityIndex(NamedTuple):
         return found, best
 
 
-def fit_toxicity(examples: DataFrame) -> ToxicityIndex:
-    """Index the examples (id, text, label), whose number the caller bounds."""
+def fit_toxicity(examples: DataFrame, share: float | None = None) -> ToxicityIndex:
+    """Index the examples (id, text, label), whose number the caller bounds.
+
+    ``share`` is the share of toxic texts where the examples come from, if they
+    were chosen to hold more of them.
+    """
     examples = saved(examples, "examples")
     total, toxic = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     id_type = examples.schema["id"].dataType.simpleString()
+    clean_weight, toxic_weight = (1.0, 1.0) if share is None else ((1 - share) * total / max(1, total - toxic), share * total / max(1, toxic))
     terms = saved(examples.mapInArrow(_example_terms, f"id {id_type}, label int, term string, times long"), "terms")
     clean = F.col("examples") - F.col("toxic")
     ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((clean + 0.5) / (total - toxic + 1))
@@ -134,17 +141,19 @@ def fit_toxicity(examples: DataFrame) -> ToxicityIndex:
     order = np.argsort(cell, kind="stable")
     bounds = np.zeros(len(vocabulary) * blocks)
     np.maximum.at(bounds, cell, weight)
-    without = total - len(ids)
+    toxic_without = toxic_weight * (toxic - labels.sum())
+    clean_without = clean_weight * (total - toxic - (labels == 0).sum())
     return ToxicityIndex(
         pa.array(vocabulary["term"], pa.string()),
         idf,
         labels,
+        np.where(labels > 0, toxic_weight, clean_weight),
         list(ids),
         bounds.reshape(len(vocabulary), blocks),
         np.searchsorted(cell[order], np.arange(len(bounds) + 1)),
         example[order],
         weight[order],
-        float((toxic - labels.sum() + 0.5) / (without + 1)),
+        float((toxic_without + 0.5) / (toxic_without + clean_without + 1)),
     )
 
 
@@ -163,8 +172,9 @@ def _scores(index: ToxicityIndex, texts: pa.Array) -> tuple[np.ndarray, list[lis
         a, z = np.searchsorted(row, [r, r + 1])
         weights = np.log1p(times[a:z]) * index.idf[term[a:z]]
         found, cosines = index.nearest(term[a:z], weights / np.linalg.norm(weights))
-        votes = cosines**2 @ index.labels[found] + PRIOR_WEIGHT * index.prior
-        scores[r] = votes / (cosines @ cosines + PRIOR_WEIGHT)
+        votes = cosines**2 * index.stands_for[found]
+        toxic = votes @ index.labels[found] / votes.sum() if len(found) else 0.0
+        scores[r] = (cosines @ cosines * toxic + PRIOR_WEIGHT * index.prior) / (cosines @ cosines + PRIOR_WEIGHT)
         nearest[r] = [index.ids[i] for i in found]
     return scores, nearest
 
@@ -203,7 +213,8 @@ def drop_toxic(docs: DataFrame, index: ToxicityIndex, limit: float = TOXIC, text
 def document_index(spark: SparkSession, folder: str) -> ToxicityIndex:
     """An index of labelled documents, without those of the held-out fold."""
     labels = read_table(spark, folder, "labels").where(fold(F.col("doc_id"), 4) != 2)
-    return fit_toxicity(labelled_examples(read_table(spark, folder, "documents"), labels, "toxic", EXAMPLES))
+    chosen, share = half_positive(labels, "toxic", EXAMPLES)
+    return fit_toxicity(labelled_examples(read_table(spark, folder, "documents"), chosen, "toxic", EXAMPLES), share)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

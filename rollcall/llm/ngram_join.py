@@ -142,7 +142,7 @@ def _prefixes(frequent: np.ndarray, percent: int, batches: Iterable[pa.RecordBat
 
 
 def _bitmap(digests: DataFrame) -> np.ndarray:
-    """A bitmap with the bit of every digest set, of FILTER_BITS at most.
+    """A bitmap with the bit of every digest set, of FILTER_BITS at most, eight to a byte.
 
     It lets tasks pass over texts that no candidate pair needs. Beyond its full
     size it only lets more texts through.
@@ -153,14 +153,19 @@ def _bitmap(digests: DataFrame) -> np.ndarray:
     rows = set_bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
     bitmap = np.zeros(words, np.int64)
     bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool)
+    return bitmap.view(np.uint8)
+
+
+def _has_bit(bitmap: np.ndarray, digest: int) -> bool:
+    bit = digest % (8 * len(bitmap))
+    return bool(bitmap[bit >> 3] >> (bit & 7) & 1)
 
 
 def _sets(wanted: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest and the elements of every wanted set, once for each task."""
     seen: set[int] = set()
     for batch in slices(batches):
-        found = {d: s for s in ngram_sets(batch["text"]) if len(s) and wanted[(d := _digest(s)) % len(wanted)] and d not in seen}
+        found = {d: s for s in ngram_sets(batch["text"]) if len(s) and _has_bit(wanted, d := _digest(s)) and d not in seen}
         seen.update(found)
         yield pa.record_batch(
             {"digest": pa.array(found, pa.int64()), "grams": pa.array([s.tobytes() for s in found.values()], pa.binary())}

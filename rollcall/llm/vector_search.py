@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and holds every vector in one of its
 leaves. A search takes nodes from a priority queue, the most promising first,
 and so meets the leaves in order of promise. How many leaves it visits is
 calibrated: the number widens until the sample's own neighbours, known from
-brute force, are found at the wanted recall.
+brute force, are found at the wanted recall. A query whose leaves hold too few
+vectors goes on to further ones.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from heapq import heappop, heappush
-from itertools import count, islice
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -126,11 +127,22 @@ def _place(tree: ClusterTree, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
             yield pa.record_batch({**{c: batch[c] for c in ("id", "vector")}, "leaf": pa.array(leaves.astype(np.int32))})
 
 
-def _visit(tree: ClusterTree, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _leaves_to_visit(tree: ClusterTree, held: np.ndarray, k: int, query: np.ndarray) -> list[int]:
+    """The calibrated number of leaves, and further ones until they hold the query and k others."""
+    leaves, met = [], 0
+    for leaf in tree.best_leaves(query):
+        if len(leaves) >= tree.visits and met > k:
+            break
+        leaves.append(leaf)
+        met += held[leaf]
+    return leaves
+
+
+def _visit(tree: ClusterTree, held: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             vectors = _matrix(batch["vector"])
-            leaves = [list(islice(tree.best_leaves(v), tree.visits)) for v in vectors]
+            leaves = [_leaves_to_visit(tree, held, k, v) for v in vectors]
             floors = [tree.floor(v, near, k) for v, near in zip(vectors, leaves, strict=True)]
             columns = {"leaves": pa.array(leaves, pa.list_(pa.int32())), "floor": pa.array(floors)}
             yield pa.record_batch({**{c: batch[c] for c in ("id", "vector")}, **columns})
@@ -187,8 +199,12 @@ def search_vectors(
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     tree = fit_tree(vectors, k, recall)
     placed = saved(vectors.mapInArrow(partial(_place, tree), "id long, vector array<double>, leaf int"), "leaves")
+    # repeated ids count once, as a query is no neighbour of its own copies
+    held = np.zeros(len(tree.leaves), int)
+    for r in placed.groupBy("id").agg(F.min("leaf").alias("leaf")).groupBy("leaf").count().collect():
+        held[r["leaf"]] = r["count"]
     queries = saved(
-        rows.where(is_query).select(*as_vector).mapInArrow(partial(_visit, tree, k), "id long, vector array<double>, leaves array<int>, floor double"),
+        rows.where(is_query).select(*as_vector).mapInArrow(partial(_visit, tree, held, k), "id long, vector array<double>, leaves array<int>, floor double"),
         "queries",
     )
 

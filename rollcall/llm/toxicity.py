@@ -33,8 +33,8 @@ LEAST_EXAMPLES = 5
 LEAST_RATIO = 8.0
 #: How much the prior counts among the squared cosines of the neighbours.
 PRIOR_WEIGHT = 0.5
-#: Texts that score less are kept.
-TOXIC = 0.5
+#: Texts that score less count as clean and are kept.
+TOXIC = 0.3
 
 
 def _forms(words: pa.Array) -> list[pa.Array]:
@@ -224,6 +224,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         (fold(F.col("id"), 4) == 2).alias("held_out"),
         "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"),
         "nearest",
     )

@@ -15,16 +15,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     This cuts the lineage, so that neither a second use nor a lost executor
     repeats the work before it. The reread table carries no partitioning, which
-    lets adaptive execution split hot keys in later joins.
+    lets adaptive execution split hot keys in later joins. Smaller row groups
+    than usual take less memory while wide rows are written.
     """
     spark = df.sparkSession
     path = fresh_path(spark, f"llm/{name}")
-    df.write.parquet(path)
+    options = {} if row_group_bytes is None else {"parquet.block.size": row_group_bytes}
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

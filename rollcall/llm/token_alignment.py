@@ -30,7 +30,9 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 STRIDE = 8
 #: So many of the commonest pairs of ids are sent to all tasks (17 bytes each); the others are joined.
 COMMON_PAIRS = 1 << 20
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+#: Tasks hold a row group of aligned rows until it is full.
+ROW_GROUP_BYTES = 16 << 20
 
 
 class ByteLevelTokens:
@@ -140,6 +142,19 @@ def _lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
 
 
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of 64-bit numbers as binary values."""
+    offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(8 * counts)]).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    """The numbers of all values of a column in one array."""
+    _, offsets, data = pa.concat_arrays([column]).buffers()
+    bounds = np.frombuffer(offsets, np.int32)[: len(column) + 1]
+    return np.frombuffer(data, np.int64, (bounds[-1] - bounds[0]) // 8, bounds[0]) if data else np.empty(0, np.int64)
+
+
 def _groups_text(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray, last: np.ndarray) -> pa.Array:
     """The decimal ids of all groups with the sign behind each: ``,`` in a side, ``|`` and ``;`` behind its sides.
 
@@ -194,8 +209,8 @@ def _align(a_model: bytes, b_model: bytes, batches: Iterable[pa.RecordBatch]) ->
                 "n_groups": pa.array(groups),
                 "n_links": pa.array(np.bincount(text, links, len(batch)).astype(np.int64)),
                 "groups": pc.binary_join(_lists(_groups_text(a, b, a_cuts, b_cuts, last), a_counts + b_counts), ""),
-                "pairs": _lists(pa.array((pair // len(b_sizes)) << 32 | pair % len(b_sizes)), pairs),
-                "times": _lists(pa.array(np.bincount(inverse, times, len(pair)).astype(np.int64)), pairs),
+                "pairs": _packed((pair // len(b_sizes)) << 32 | pair % len(b_sizes), pairs),
+                "times": _packed(np.bincount(inverse, times, len(pair)).astype(np.int64), pairs),
             }
         )
 
@@ -209,7 +224,7 @@ def align_tokens(
     and ``n_b`` count the tokens, ``n_groups`` the groups and ``n_links`` the
     linked tokens (every a with every b of its group). ``pairs`` has the
     distinct pairs of linked ids, as a * 2^32 + b, and ``times`` how often each
-    occurs. ``row`` tells rows with equal ids apart.
+    occurs, both as packed 64-bit numbers. ``row`` tells rows with equal ids apart.
 
     Both tokenizers see the text behind one space. A text that is null or
     empty, or that does not come back from both as it was, has no tokens.
@@ -220,15 +235,22 @@ def align_tokens(
     return texts.mapInArrow(
         partial(_align, byte_level, pieces),
         f"row long, id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups string, "
-        "pairs array<long>, times array<long>",
+        "pairs binary, times binary",
     )
 
 
+def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many rows of a batch have each pair."""
+    for batch in slices(batches, "pairs", SLICE_BYTES * 8):
+        pairs, docs = np.unique(_unpacked(batch["pairs"]), return_counts=True)
+        yield pa.record_batch({"pair": pairs, "docs": docs})
+
+
 def _common_support(pairs: np.ndarray, docs: np.ndarray, best: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's sums over the given pairs, and its other pairs."""
-    for batch in batches:
-        counts = pc.list_value_length(batch["pairs"]).to_numpy()
-        pair, times = batch["pairs"].flatten().to_numpy(), batch["times"].flatten().to_numpy()
+    for batch in slices(batches, "pairs"):
+        counts = pc.binary_length(batch["pairs"]).to_numpy() // 8
+        pair, times = _unpacked(batch["pairs"]), _unpacked(batch["times"])
         row = np.repeat(np.arange(len(batch)), counts)
         place = np.minimum(np.searchsorted(pairs, pair), max(0, len(pairs) - 1))
         known = pairs[place] == pair if len(pairs) else np.zeros(len(pair), bool)
@@ -255,12 +277,13 @@ def with_support(aligned: DataFrame) -> DataFrame:
     ``count_sum`` adds up these counts over all links of a row, and ``n_best``
     tells for how many links no other partner of their a id counts more.
     """
-    aligned = saved(aligned, "aligned")
+    aligned = saved(aligned, "aligned", ROW_GROUP_BYTES)
     by_a = Window.partitionBy(F.shiftright("pair", 32))
     counts = saved(
-        aligned.select(F.explode("pairs").alias("pair"))
+        aligned.select("pairs")
+        .mapInArrow(_pair_counts, "pair long, docs long")
         .groupBy("pair")
-        .agg(F.count(F.lit(1)).alias("docs"))
+        .agg(F.sum("docs").alias("docs"))
         .withColumn("best", (F.col("docs") == F.max("docs").over(by_a)).cast("long")),
         "pair-counts",
     )

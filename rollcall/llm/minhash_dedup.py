@@ -6,9 +6,9 @@ place for each further coordinate of the signature. So two permutations give as
 many coordinates as wanted. Texts whose signatures agree in a whole band meet,
 and texts that meet are compared by their sets.
 
-All texts of a meeting are first compared with one of them. Later, only those
-that are still in different components are. A large group of near copies thus
-never becomes all of its pairs.
+All texts of a meeting are first compared with one of them, in some rounds with
+another one each time. Later, only those that are still in different components
+are. A large group of near copies thus never becomes all of its pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ PERCENT = 80
 #: Two texts with a similarity of 0.8 miss each other in all bands once in 200,000 cases.
 BANDS = 40
 BAND_COORDINATES = 6
-#: Of similar texts, one pair in some millions has signatures that differ in more bits than expected by so many deviations.
-DEVIATIONS = 5
+#: A sketch has so many bits at least, and twice as many as its set has elements.
+SKETCH_BITS = 1024
+#: So often, the texts of a meeting are compared with one of them before the rest are compared with each other.
+ROUNDS = 2
 #: A text is compared with so many others in one go.
 COMPARISONS = 512
 SLICE_BYTES = 1 << 20
@@ -83,8 +85,17 @@ def _digests(sets: list[np.ndarray]) -> list[int]:
     return [int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """For each of some classes of elements, whether their number is odd."""
+    bits = SKETCH_BITS
+    while bits < 2 * len(grams):
+        bits *= 4
+    odd = np.bincount(grams & np.uint64(bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every text its set's size and digest, and once in a task, the set's bands and two bits of each coordinate."""
+    """For every text its set's size and digest, and once in a task, the set's bands and sketch."""
     seen: set[int] = set()
     for batch in slices(batches, most_bytes=SLICE_BYTES):
         sets = shingle_sets(batch["text"])
@@ -94,39 +105,42 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(sets[i]) and digest not in seen:
                 seen.add(digest)
                 fresh.append(i)
-        bands, bits = [None] * len(sets), [None] * len(sets)
+        bands, sketches = [None] * len(sets), [None] * len(sets)
         if fresh:
             found = signatures([sets[i] for i in fresh], BANDS * BAND_COORDINATES)
             keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(fresh), 1), np.uint64)
             for k in range(BAND_COORDINATES):
                 keys = _mixed(keys, found[:, k::BAND_COORDINATES].astype(np.uint64))
-            two = np.stack([found & 1, found >> 1 & 1], axis=2).astype(np.uint8).reshape(len(fresh), -1)
-            packed = np.packbits(np.pad(two, ((0, 0), (0, -two.shape[1] % 64))), axis=1).view(np.int64)
-            for i, band, sketch in zip(fresh, keys.view(np.int64), packed, strict=True):
-                bands[i], bits[i] = band, sketch
+            for i, band in zip(fresh, keys.view(np.int64), strict=True):
+                bands[i], sketches[i] = band, _sketch(sets[i])
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "size": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": pa.array(digests, pa.int64()),
                 "bands": pa.array(bands, pa.list_(pa.int64())),
-                "bits": pa.array(bits, pa.list_(pa.int64())),
+                "sketch": pa.array(sketches, pa.list_(pa.int64())),
             }
         )
 
 
 def _may_be_similar(percent: int) -> Column:
-    """Whether the sizes and signatures of a and b leave them a chance."""
-    apart = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
-    coordinates, different = BANDS * BAND_COORDINATES, 1 - percent / 100
-    # each different coordinate changes each of two bits half the time
-    most = coordinates * different + DEVIATIONS * (coordinates * (different * 1.5 - different**2)) ** 0.5
-    sizes = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    return F.when(sizes, apart <= most).otherwise(False)
+    """Whether the sizes and sketches of a and b leave them a chance.
+
+    An element that only one of two sets has changes one bit of one sketch, so
+    sketches of equal length differ in no more bits than the sets in elements.
+    """
+    sizes = F.col("a_size") + F.col("b_size")
+    fewest_shared = F.ceil(percent * sizes / (100 + percent))
+    apart = F.aggregate(
+        F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more
+    )
+    near = (F.size("a_sketch") != F.size("b_sketch")) | (apart <= sizes - 2 * fewest_shared)
+    return F.when(fewest_shared <= F.least("a_size", "b_size"), near).otherwise(False)
 
 
-def _side(classes: DataFrame, side: str) -> DataFrame:
-    return classes.select(F.col("digest").alias(side), F.col("size").alias(f"{side}_size"), F.col("bits").alias(f"{side}_bits"))
+def _side(classes: DataFrame, side: str, *more: str) -> DataFrame:
+    return classes.select(F.col("digest").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("size", "sketch", *more)])
 
 
 def _texts_by_digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +188,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, classes: DataFrame, percent:
     return saved(in_order.select("a", "b", "text").mapInArrow(partial(_compared, percent), "a long, b long"), "similar")
 
 
-def _pairs_between_components(meetings: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet but are in different components, as far as signatures leave them a chance."""
+def _members(meetings: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The (band, digest, root) of the meetings that hold several components, and each one's main root."""
+    if roots is None:
+        return meetings.withColumns({"root": F.col("digest"), "main": F.lit(None).cast("long")})
     root = roots.select(F.col("node").alias("digest"), "root")
     members = saved(
         meetings.join(root, "digest", "left").select("band", "digest", F.coalesce("root", "digest").alias("root")), "members"
@@ -188,13 +204,32 @@ def _pairs_between_components(meetings: DataFrame, roots: DataFrame, classes: Da
         .where("components > 1")
         .drop("components")
     )
-    rows = saved(members.join(mixed, "band"), "mixed")
-    outside = rows.where("root != main").select("band", F.col("digest").alias("a"), F.col("root").alias("a_root"))
+    return saved(members.join(mixed, "band"), "mixed")
+
+
+def _pairs_with_one(members: DataFrame, classes: DataFrame, percent: int, turn: int) -> DataFrame:
+    """In each meeting, one text with those of other components."""
+    by_turn = F.xxhash64("digest", F.when(F.lit(turn > 0), F.col("band") + turn))
+    chosen = members.groupBy("band").agg(F.min_by(F.struct(F.col("digest").alias("a"), F.col("root").alias("a_root")), by_turn).alias("one"))
+    pairs = (
+        members.join(saved(chosen.select("band", "one.*"), "chosen"), "band")
+        .where("root != a_root")
+        .select(F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b"))
+        .distinct()
+    )
+    return pairs.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").where(_may_be_similar(percent)).select("a", "b")
+
+
+def _other_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """In each meeting, the texts outside its main component with all of other components."""
+    outside = members.where("root != main").select("band", F.col("digest").alias("a"), F.col("root").alias("a_root"))
+    # a pair that meets in several bands counts in the first
+    first = F.array_min(F.array_intersect("a_bands", "b_bands")) == F.col("band")
     return (
-        outside.join(_side(classes, "a"), "a")
-        .join(rows.withColumnRenamed("digest", "b").join(_side(classes, "b"), "b"), "band")
+        outside.join(_side(classes, "a", "bands"), "a")
+        .join(members.withColumnRenamed("digest", "b").join(_side(classes, "b", "bands"), "b"), "band")
         .where("a_root != root and (a < b or root = main)")
-        .where(_may_be_similar(percent))
+        .where(F.when(_may_be_similar(percent), first).otherwise(False))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -215,24 +250,21 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     profiles = saved(
-        texts.mapInArrow(_profiles, f"id {id_type}, size long, digest long, bands array<long>, bits array<long>"), "profiles"
+        texts.mapInArrow(_profiles, f"id {id_type}, size long, digest long, bands array<long>, sketch array<long>"), "profiles"
     )
     named = profiles.where("id is not null and size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.any_value("size").alias("size"))
-    signed = profiles.where("bands is not null").dropDuplicates(["digest"]).select("digest", "bands", "bits")
+    signed = profiles.where("bands is not null").dropDuplicates(["digest"]).select("digest", "bands", "sketch")
     classes = saved(named.join(signed, "digest"), "classes")
 
     in_band = classes.select("digest", F.explode("bands").alias("band"))
-    met = in_band.groupBy("band").agg(F.min("digest").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    meetings = saved(in_band.join(saved(met.drop("texts"), "met"), "band"), "meetings")
-    with_first = meetings.where("first != digest").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
-    chances = with_first.join(_side(classes, "a"), "a").join(_side(classes, "b"), "b").where(_may_be_similar(percent))
-    links = _confirmed(chances.select("a", "b"), texts, classes, percent)
-    roots = saved(connected_components(links), "roots")
-    others = saved(
-        _pairs_between_components(meetings.drop("first"), roots, classes, percent).join(with_first, ["a", "b"], "left_anti"), "others"
-    )
-    if not others.isEmpty():
-        links = links.union(_confirmed(others, texts, classes, percent))
+    met = saved(in_band.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").drop("texts"), "met")
+    meetings = saved(in_band.join(met, "band"), "meetings")
+    links, roots = None, None
+    for turn in range(ROUNDS + 1):
+        members = _members(meetings, roots)
+        pairs = _pairs_with_one(members, classes, percent, turn) if turn < ROUNDS else _other_pairs(members, classes, percent)
+        similar = _confirmed(pairs, texts, classes, percent)
+        links = similar if links is None else links.union(similar)
         roots = saved(connected_components(links), "roots")
 
     rooted = classes.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from rollcall.functions.text import is_blank, name_key, strip
-from rollcall.operators.files import locate_header, resolve_period_files
+from rollcall.operators.files import resolve_period_files
 
 
 def late_deliveries(period_manifest: DataFrame, sheet_files: DataFrame, month_calendar: DataFrame) -> DataFrame:
@@ -30,12 +30,15 @@ def late_deliveries(period_manifest: DataFrame, sheet_files: DataFrame, month_ca
     )
 
 
-def skipped_months(sheet_rows: DataFrame, sheet_files: DataFrame, period_manifest: DataFrame) -> DataFrame:
-    """School months that load nothing: no workbook was found, or no header row in it."""
-    headers = locate_header(sheet_rows).where("header_idx is not null").select(F.col("source").alias("path"))
+def skipped_months(headers: DataFrame, sheet_files: DataFrame, period_manifest: DataFrame) -> DataFrame:
+    """School months that load nothing: no workbook was found, or no header row in it.
+
+    headers has source and header_idx of every workbook.
+    """
+    loaded = headers.where("header_idx is not null").select(F.col("source").alias("path"))
     return (
         resolve_period_files(period_manifest, sheet_files)
-        .join(headers, "path", "left_anti")
+        .join(loaded, "path", "left_anti")
         .select("folder", "Month", "path", F.when(F.col("path").isNull(), "no file").otherwise("no header").alias("reason"))
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.numbers import with_day_counts
-from rollcall.functions.text import is_blank, name_key, strip
+from rollcall.functions.text import is_blank, name_key, row_has_header_cell, strip
 from rollcall.operators.files import locate_header, resolve_period_files
 from rollcall.operators.sql_snippets import day_count_sql, strip_sql
 
@@ -78,6 +78,52 @@ def with_register_counts(df: DataFrame, blank_present: str = "zero") -> DataFram
     return out
 
 
+def parsed_sheets(sheet_rows: DataFrame) -> DataFrame:
+    """Every sheet row with its cells parsed, whatever month its workbook may be loaded for.
+
+    Output: source, row_idx, width (number of cells), heading (whether it can be
+    a header row), Sr_No, raw_name (stripped), blank_present and the seven counts.
+    """
+    rows = spread_rows(sheet_rows).select(
+        "source",
+        "row_idx",
+        "cells",
+        F.size("cells").alias("width"),
+        row_has_header_cell(F.col("cells")).alias("heading"),
+        _cell(0).alias("Sr_No"),
+        strip(_cell(1)).alias("raw_name"),
+        is_blank(_cell(3)).alias("blank_present"),
+    )
+    return with_register_counts(rows).drop("cells")
+
+
+def workbook_profiles(sheets: DataFrame) -> DataFrame:
+    """Per workbook of parsed sheets: raw_rows, max_width and header_idx, its header row (NULL without one)."""
+    return sheets.groupBy("source").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.max("width").alias("max_width"),
+        F.min(F.when(F.col("heading"), F.col("row_idx"))).alias("header_idx"),
+    )
+
+
+def register_from_sheets(
+    sheets: DataFrame, sources: DataFrame, name_aliases: DataFrame, blank_present: str = "zero"
+) -> DataFrame:
+    """The register of parsed sheets; sources has one row for each chosen workbook (see chosen_sources).
+
+    Output: REGISTER_COLUMNS, folder and in_alias_table.
+    """
+    rows = sheets.join(sources, "source").where((F.col("row_idx") > F.col("header_idx")) & (F.col("raw_name") != ""))
+    if blank_present == "total":
+        present = F.when(F.col("blank_present"), F.col("Total_Days")).otherwise(F.col("Present_Days"))
+        rows = rows.withColumn("Present_Days", present)
+    aliases = name_aliases.select("alias", F.col("Employee_Name").alias("alias_name"))
+    named = rows.join(aliases, F.lower("raw_name") == F.col("alias"), "left").withColumns(
+        {"Employee_Name": F.coalesce("alias_name", "raw_name"), "in_alias_table": F.col("alias").isNotNull()}
+    )
+    return named.select(*REGISTER_COLUMNS, "folder", "in_alias_table")
+
+
 def clean_day_counts(sheet_rows: DataFrame) -> DataFrame:
     """The seven day-count cells of every raw row as numbers (blanks and junk are 0).
 
@@ -120,7 +166,7 @@ def revised_copies(sheet_files: DataFrame) -> DataFrame:
 
 
 def chosen_sources(
-    sheet_rows: DataFrame,
+    headers: DataFrame,
     sheet_files: DataFrame,
     period_manifest: DataFrame,
     month_calendar: DataFrame,
@@ -128,7 +174,7 @@ def chosen_sources(
 ) -> DataFrame:
     """One row per (source, month) to load: its header row and period columns.
 
-    Sheets without a header and months without a file drop out here. This
+    headers has source and header_idx. Sheets without a header and months without a file drop out here. This
     table has one row per delivered workbook, never one per sheet row. With
     ``use_revised``, a revised copy with a header takes its original's place.
     Output: source, header_idx, folder, Academic_Year, Month, Month_Num, Year.
@@ -140,7 +186,7 @@ def chosen_sources(
         .select(F.col("path").alias("source"), "folder", "Month")
         .join(calendar, "Month")
     )
-    headers = locate_header(sheet_rows).where(F.col("header_idx").isNotNull())
+    headers = headers.where(F.col("header_idx").isNotNull())
     if use_revised:
         usable = revised_copies(sheet_files).join(headers.select(F.col("source").alias("revised")), "revised")
         chosen = chosen.join(usable, "source", "left").withColumn("source", F.coalesce("revised", "source")).drop("revised")
@@ -202,7 +248,7 @@ def clean_register(
     Output columns: REGISTER_COLUMNS; with ``all_columns`` also folder and in_alias_table.
     """
     raw = spread_rows(sheet_rows.select("source", "row_idx", "cells"))
-    sources = chosen_sources(raw, sheet_files, period_manifest, month_calendar, use_revised)
+    sources = chosen_sources(locate_header(raw), sheet_files, period_manifest, month_calendar, use_revised)
     if sheet_files.count() <= max_broadcast_files:
         # One row per listed workbook at most, so the listing bounds its size.
         sources = F.broadcast(sources)

@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder of input tables.
 
 These are the entry points a scheduler or a notebook calls. ETL jobs read the
-raw tables; reports read the master table, which is built once per
-application and written to the shared checkpoint folder (see
+raw tables; reports read the master table, which is built once for each
+state of the inputs and written to the shared checkpoint folder (see
 ``rollcall.plans.warehouse``). Every job returns a lazy DataFrame unless it
 has to write something first.
 """
@@ -15,24 +15,11 @@ from rollcall.operators import approx, deliveries, explore, files, quality, rati
 from rollcall.operators import payroll as pay
 from rollcall.plans import catalog
 from rollcall.plans.pay_run import publish_pay_run
-from rollcall.plans.warehouse import fresh_path, input_path, master_table, publish_master, read_master
+from rollcall.plans.warehouse import build_master, current_version, fresh_path, input_path, master_table, register_table
 from rollcall.sources import exports
 from rollcall.sources.tables import read_inputs
 
 
-def _register(spark: SparkSession, base_dir: str, blank_present: str = "zero", **options: bool) -> DataFrame:
-    t = read_inputs(spark, base_dir)
-    return register.clean_register(
-        t.sheet_rows,
-        t.sheet_files,
-        t.period_manifest,
-        t.name_aliases,
-        t.month_calendar,
-        blank_present=blank_present,
-        **options,
-    )
-
-
 # --- ETL ---------------------------------------------------------------------
 
 
@@ -55,42 +42,38 @@ def canonical_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_register(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _register(spark, base_dir)
+    return register_table(spark, base_dir)
 
 
 def impute_present_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _register(spark, base_dir, blank_present="total")
+    return register_table(spark, base_dir, blank_present="total")
 
 
 def pay_and_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
     return pay.pay_and_attendance(
-        _register(spark, base_dir), read_inputs(spark, base_dir).staff_roster
+        register_table(spark, base_dir), read_inputs(spark, base_dir).staff_roster
     )
 
 
 def employee_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_inputs(spark, base_dir)
-    return ratings.employee_ratings(_register(spark, base_dir), t.staff_roster, t.rating_weights)
+    return ratings.employee_ratings(register_table(spark, base_dir), t.staff_roster, t.rating_weights)
 
 
 def build_attendance_master(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild and rewrite the master table, then return it as written."""
-    return read_master(spark, publish_master(spark, base_dir))
+    """Build the master table anew from all sheets, then return it as written."""
+    return build_master(spark, base_dir).table(spark, "master")
 
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = read_inputs(spark, base_dir)
-    return quality.load_audit(
-        t.sheet_rows,
-        files.locate_header(t.sheet_rows),
-        files.resolve_period_files(t.period_manifest, t.sheet_files),
-        _register(spark, base_dir),
-    )
+    version = current_version(spark, base_dir)
+    resolved = resolve_period_files(spark, base_dir)
+    return quality.load_audit(version.table(spark, "workbooks"), resolved, version.table(spark, "register"))
 
 
 def roster_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.roster_reconciliation(
-        _register(spark, base_dir), read_inputs(spark, base_dir).staff_roster
+        register_table(spark, base_dir), read_inputs(spark, base_dir).staff_roster
     )
 
 
@@ -112,10 +95,9 @@ def load_master_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roster_with_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = master_table(spark, base_dir)
     return ratings.roster_with_ratings(
         read_inputs(spark, base_dir).staff_roster,
-        m.select("Employee_Name", "Performance_Score").dropDuplicates(["Employee_Name"]),
+        _employees(spark, base_dir).select("Employee_Name", "Performance_Score"),
     )
 
 
@@ -220,32 +202,33 @@ def top_paid_with_ties(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- notebook report set -----------------------------------------------------
 
 
-def _first_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.first_row_per_employee(master_table(spark, base_dir))
+def _employees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per employee, written with the master: what is the same in all of an employee's rows."""
+    return current_version(spark, base_dir).table(spark, "employees")
 
 
 def headcount_by_designation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.headcount_by_designation(_first_rows(spark, base_dir))
+    return explore.headcount_by_designation(_employees(spark, base_dir))
 
 
 def department_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.department_share(_first_rows(spark, base_dir))
+    return explore.department_share(_employees(spark, base_dir))
 
 
 def salary_by_designation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.salary_by_designation(_first_rows(spark, base_dir))
+    return explore.salary_by_designation(_employees(spark, base_dir))
 
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.rating_distribution(_first_rows(spark, base_dir))
+    return explore.rating_distribution(_employees(spark, base_dir))
 
 
 def rating_by_designation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.rating_by_designation(_first_rows(spark, base_dir))
+    return explore.rating_by_designation(_employees(spark, base_dir))
 
 
 def top_paid_first_salary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.top_paid_first_salary(_first_rows(spark, base_dir))
+    return explore.top_paid_first_salary(_employees(spark, base_dir))
 
 
 def attendance_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -356,8 +339,7 @@ def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skipped_months(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = read_inputs(spark, base_dir)
-    return deliveries.skipped_months(t.sheet_rows, t.sheet_files, t.period_manifest)
+    return current_version(spark, base_dir).table(spark, "skipped")
 
 
 def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,7 +349,7 @@ def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def suggest_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     roster = read_inputs(spark, base_dir).staff_roster
-    return staffing.suggest_aliases(_register(spark, base_dir, all_columns=True), roster)
+    return staffing.suggest_aliases(register_table(spark, base_dir, all_columns=True), roster)
 
 
 def revised_sheet_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,14 +362,14 @@ def revised_sheet_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payroll_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the pay lines and the rows set aside, then return the pay lines."""
-    register = _register(spark, base_dir, use_revised=True)
+    register = register_table(spark, base_dir, use_revised=True)
     return publish_pay_run(register, read_inputs(spark, base_dir).staff_roster, input_path(spark, "pay_run", base_dir))
 
 
 def service_spells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staffing.service_spells(_register(spark, base_dir, all_columns=True), read_inputs(spark, base_dir).month_calendar)
+    return staffing.service_spells(register_table(spark, base_dir, all_columns=True), read_inputs(spark, base_dir).month_calendar)
 
 
 def school_annual_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_inputs(spark, base_dir)
-    return staffing.school_annual_summary(_register(spark, base_dir, all_columns=True), t.staff_roster, t.period_manifest)
+    return staffing.school_annual_summary(register_table(spark, base_dir, all_columns=True), t.staff_roster, t.period_manifest)

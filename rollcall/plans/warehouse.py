@@ -1,28 +1,25 @@
-"""Materialised tables of the attendance warehouse.
-
-Reports read the master table many times, so it is built once per session and
-written as Parquet partitioned by Year and Month_Num under the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``). Reading it back cuts the lineage
-(a lost executor never forces a rebuild of the whole ETL), gives reports
-column pruning and partition pruning, and keeps the ETL out of every report's
-plan. A rebuild replaces the whole output; it never appends.
+"""The attendance warehouse: the master and what it was built from, kept under the shared folder.
+
+Reports read the master table many times, so it is built once for each state of
+the inputs and written under the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``). When the files of the input tables change, the next
+report builds a new version; reports on the old one keep working.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollcall.operators.master import MASTER_COLUMNS, MASTER_SCHEMA, assemble_master
-from rollcall.operators.ratings import employee_dimension
-from rollcall.operators.register import clean_register
-from rollcall.sources.tables import read_inputs
+from rollcall.operators.register import REGISTER_COLUMNS, chosen_sources, register_from_sheets
+from rollcall.plans.refresh import Version, latest_version, refresh_master, saved_sheets
+from rollcall.sources.tables import INPUT_TABLES, read_inputs, table_path
 
-_BUILT: dict[tuple[str, str], str] = {}
+#: The versions that this application has seen, by store.
+_SEEN: dict[str, Version] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,7 +45,7 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def _input_key(base_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def input_path(spark: SparkSession, name: str, base_dir: str) -> str:
@@ -56,41 +53,52 @@ def input_path(spark: SparkSession, name: str, base_dir: str) -> str:
     return work_path(spark, name, _input_key(base_dir))
 
 
-def write_master(master: DataFrame, path: str) -> None:
-    """Write the master partitioned by Year and Month_Num, replacing any earlier output."""
-    master.write.mode("overwrite").partitionBy("Year", "Month_Num").parquet(path)
+def input_state(spark: SparkSession, base_dir: str) -> str:
+    """A digest of the names, sizes and times of change of the input tables' files, which are not opened."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([table_path(base_dir, name) for name in INPUT_TABLES])
+    )
+    total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(tuple(files.agg(F.count(F.lit(1)), total).first()))
+
+
+def build_master(spark: SparkSession, base_dir: str) -> Version:
+    """Build the master anew from all input tables, as the latest version."""
+    store = input_path(spark, "master", base_dir)
+    _SEEN[store] = refresh_master(read_inputs(spark, base_dir), store, input_state(spark, base_dir), full=True)
+    return _SEEN[store]
+
+
+def current_version(spark: SparkSession, base_dir: str) -> Version:
+    """The version of the master that fits the input tables as they are now; it is built if there is none."""
+    store = input_path(spark, "master", base_dir)
+    version = _SEEN.get(store) or latest_version(spark, store)
+    if version is None or version.inputs != input_state(spark, base_dir):
+        return build_master(spark, base_dir)
+    _SEEN[store] = version
+    return version
 
 
-def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written master back with its declared types and column order."""
-    return spark.read.schema(MASTER_SCHEMA).parquet(path).select(*MASTER_COLUMNS)
+def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The master table for the inputs in ``base_dir`` as they are now."""
+    return current_version(spark, base_dir).table(spark, "master")
 
 
-def publish_master(spark: SparkSession, base_dir: str, path: str | None = None) -> str:
-    """Build the master from the input tables in ``base_dir`` and write it; returns its path.
+def register_table(
+    spark: SparkSession, base_dir: str, blank_present: str = "zero", use_revised: bool = False, all_columns: bool = False
+) -> DataFrame:
+    """The employee-month register of the inputs in ``base_dir``, from sheets that are parsed once.
 
-    The register feeds both the per-employee totals and the fact rows, so it is
-    persisted (memory, spilling to disk) for the duration of the write: the
-    sheets are parsed once. A lost executor's blocks are recomputed from lineage.
+    The options are those of ``clean_register``.
     """
-    target = path or input_path(spark, "master", base_dir)
-    t = read_inputs(spark, base_dir)
-    register = clean_register(
-        t.sheet_rows, t.sheet_files, t.period_manifest, t.name_aliases, t.month_calendar
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        employees = employee_dimension(register, t.staff_roster, t.rating_weights)
-        write_master(assemble_master(register, employees), target)
-    finally:
-        register.unpersist()
-    _BUILT[(spark.sparkContext.applicationId, os.path.abspath(base_dir))] = target
-    return target
-
-
-def master_table(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
-    """The master table for the inputs in ``base_dir``, built on first use in this application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
-    path = _BUILT.get(key)
-    if path is None or refresh:
-        path = publish_master(spark, base_dir)
-    return read_master(spark, path)
+    version = current_version(spark, base_dir)
+    register = version.table(spark, "register")
+    if use_revised or blank_present != "zero":
+        t, workbooks = read_inputs(spark, base_dir), version.table(spark, "workbooks")
+        headers = workbooks.select("source", "header_idx")
+        sources = chosen_sources(headers, t.sheet_files, t.period_manifest, t.month_calendar, use_revised)
+        sheets = saved_sheets(spark, input_path(spark, "master", base_dir), workbooks)
+        register = register_from_sheets(sheets, sources, t.name_aliases, blank_present)
+    return register if all_columns else register.select(*REGISTER_COLUMNS)

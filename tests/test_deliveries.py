@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators import deliveries, explore, reports
+from rollcall.operators.files import locate_header
 from rollcall.sources import exports
 from tests.helpers import master_rows
 
@@ -41,7 +42,7 @@ def test_late_deliveries(tables):
 
 
 def test_skipped_months(tables):
-    rows = deliveries.skipped_months(tables["sheet_rows"], tables["sheet_files"], tables["period_manifest"]).collect()
+    rows = deliveries.skipped_months(locate_header(tables["sheet_rows"]), tables["sheet_files"], tables["period_manifest"]).collect()
     assert {tuple(r) for r in rows} == {
         ("a", "June", None, "no file"), ("b", "May", "r/b/may.xlsx", "no header"), ("b", "Never", None, "no file"),
     }

@@ -81,8 +81,8 @@ def roster_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_master_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the master as CSV to a new folder and return the files read back."""
-    path = fresh_path(spark, "master_csv")
+    """Export the master as CSV in place of the last export, and return the files read back."""
+    path = input_path(spark, "master_csv", base_dir)
     exports.export_master_csv(master_table(spark, base_dir), path)
     return exports.read_master_csv(spark, path)
 
@@ -91,7 +91,7 @@ def load_master_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the master as CSV, then load it strictly into a typed table."""
     path = fresh_path(spark, "master_csv")
     exports.export_master_csv(master_table(spark, base_dir), path)
-    return exports.load_master_csv(spark, path, fresh_path(spark, "master_loaded"))
+    return exports.load_master_csv(spark, path, input_path(spark, "master_loaded", base_dir))
 
 
 def roster_with_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def export_bi_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.export_bi_tables(
         master_table(spark, base_dir),
         roster_with_ratings(spark, base_dir),
-        fresh_path(spark, "bi"),
+        input_path(spark, "bi", base_dir),
     )
 
 

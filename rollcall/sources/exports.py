@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rollcall.operators.master import MASTER_COLUMNS, MASTER_SCHEMA
 
 # CSV dialect of the hand-over files: comma-separated, '"' quoting with inner
-# quotes doubled, NULL as an empty field, one header line per file.
+# quotes doubled, NULL as an empty field, empty text as "", one header line per file.
 # Spaces around values and line breaks within them are kept.
 CSV_OPTIONS = {
     "header": "true",
@@ -17,9 +17,12 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The reader tells an empty field from "" only if NULL has a text of its own, one that no cell of a sheet can hold.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00", "emptyValue": "", "multiLine": "true"}
 # A file with quoted line breaks is read by one task, so files are kept small.
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -38,16 +41,14 @@ def export_master_csv(m: DataFrame, path: str) -> None:
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported master folder strictly with the fixed 23-column schema.
 
-    Each file's header line must name the schema's columns in order, and a line
-    with another number of fields or a value that does not fit its type fails
-    the read with an error naming the file.
+    Each file's header line must name the schema's columns in order. A line
+    with another number of fields, or a value that does not fit its type, fails
+    the read. All errors name the file. Whether the case of header names matters
+    follows the session's ``spark.sql.caseSensitive`` when the rows are read.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-    header = tuple(reader.csv(path).columns)
-    if header != tuple(MASTER_COLUMNS):
-        raise ValueError(f"the header of {path} is {header}, not {tuple(MASTER_COLUMNS)}")
     as_text = StructType([StructField(f.name, StringType()) for f in MASTER_SCHEMA.fields])
-    texts = reader.schema(as_text).option("enforceSchema", "false").option("mode", "FAILFAST").csv(path)
+    reader = spark.read.options(**READ_OPTIONS).schema(as_text)
+    texts = reader.option("enforceSchema", "false").option("mode", "FAILFAST").csv(path)
     return texts.select(*[_exact_value(f).alias(f.name) for f in MASTER_SCHEMA.fields])
 
 
@@ -58,18 +59,23 @@ def _exact_value(field: StructField) -> Column:
         return text
     value = text.try_cast(field.dataType)
     exact = text.try_cast("decimal(38,12)") == value.cast("decimal(38,12)")
-    error = F.raise_error(F.concat(F.lit(f"{field.name} can't hold "), text)).cast(field.dataType)
-    return F.when(text.isNull() | exact, value).otherwise(error)
+    error = F.raise_error(F.concat(F.lit(f"{field.name} can't hold "), text, F.lit(" in "), F.col("_metadata.file_path")))
+    return F.when(text.isNull() | exact, value).otherwise(error.cast(field.dataType))
 
 
 def load_master_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Load an exported master CSV folder into a typed Parquet table at ``target``.
 
-    The table is written only when every file parsed: a failing read aborts
-    the write job before anything is committed, so nothing is half loaded.
-    Returns the loaded table.
+    Header names must match in case, too. The table is written only when every
+    file parsed: a failing read aborts the write job before anything is
+    committed, so nothing is half loaded. Returns the loaded table.
     """
-    read_master_csv(spark, path).write.mode("overwrite").parquet(target)
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        read_master_csv(spark, path).write.mode("overwrite").parquet(target)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
     return spark.read.schema(MASTER_SCHEMA).parquet(target).select(*MASTER_COLUMNS)
 
 

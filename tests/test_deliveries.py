@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -54,8 +55,8 @@ def test_name_variants(tables):
 
 
 def test_exported_names_survive(spark, scratch):
-    names = ["Ann\nLee", ' Ann "A" Lee ', "Lee, Ann"]
-    m = master_rows(spark, [{"Employee_Name": n} for n in names])
+    names = ["Ann\nLee", ' Ann "A" Lee ', "Lee, Ann", "", '""', "NULL"]
+    m = master_rows(spark, [{"Employee_Name": n, "Teaching_Style": None} for n in names])
     exports.export_master_csv(m, scratch + "/csv")
     exports.export_master_csv(m, scratch + "/csv")
     loaded = exports.load_master_csv(spark, scratch + "/csv", scratch + "/table")
@@ -64,13 +65,21 @@ def test_exported_names_survive(spark, scratch):
 
 def test_misfit_files_stop_the_load(spark, scratch):
     m = master_rows(spark, [{"Employee_Name": "Ann"}])
-    lower = m.toDF(*[c.lower() for c in m.columns])
-    lower.write.options(**exports.CSV_OPTIONS).csv(scratch + "/lower")
-    with pytest.raises(ValueError, match="header"):
-        exports.read_master_csv(spark, scratch + "/lower")
-    m.withColumn("Total_Days", F.lit("27.55")).write.options(**exports.CSV_OPTIONS).csv(scratch + "/misfit")
-    with pytest.raises(Exception, match="27.55"):
-        exports.load_master_csv(spark, scratch + "/misfit", scratch + "/table")
+
+    def stopped_by(bad, folder: str) -> str:
+        """The error of loading a good file together with a bad one, and the check that it names the latter."""
+        m.coalesce(1).write.options(**exports.CSV_OPTIONS).csv(f"{scratch}/{folder}/good")
+        bad.coalesce(1).write.options(**exports.CSV_OPTIONS).csv(f"{scratch}/{folder}/bad")
+        with pytest.raises(Exception) as error:
+            exports.load_master_csv(spark, f"{scratch}/{folder}/*", f"{scratch}/table")
+        assert f"{folder}/bad/part-" in str(error.value)
+        assert not os.path.exists(f"{scratch}/table/_SUCCESS")
+        return str(error.value)
+
+    assert "header" in stopped_by(m.toDF(*[c.lower() for c in m.columns]), "lower").lower()
+    assert "header" in stopped_by(m.select(*reversed(m.columns)), "order").lower()
+    assert "27.55" in stopped_by(m.withColumn("Total_Days", F.lit("27.55")), "misfit")
+    stopped_by(m.drop("LOP"), "short")
 
 
 def test_top_lists_follow_k(spark):

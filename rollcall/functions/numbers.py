@@ -32,15 +32,19 @@ def _spaced(cell: Column) -> Column:
     return F.trim(F.translate(halves, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS)))
 
 
-def _value(spaced: Column, first: Column, rest: Column) -> Column:
-    """Parsed value from the spaced text, its first token and the text after it."""
+def _numeral(spaced: Column, first: Column, rest: Column) -> Column:
+    """The value of the spaced text, its first token and the text after it; NULL if it is not one or two numerals."""
     plain = (F.length(F.translate(spaced, NUMERAL_CHARS + " ", "")) == 0) & (spaced != "")
     one = F.when(rest == "", first.try_cast("double"))
     two = F.when(
         (rest != "") & (F.instr(rest, " ") == 0),
         first.try_cast("double") + rest.try_cast("double"),
     )
-    return F.coalesce(_finite(F.when(plain, F.coalesce(one, two))), F.lit(0.0))
+    return _finite(F.when(plain, F.coalesce(one, two)))
+
+
+def _value(spaced: Column, first: Column, rest: Column) -> Column:
+    return F.coalesce(_numeral(spaced, first, rest), F.lit(0.0))
 
 
 def _first_token(spaced: Column) -> Column:
@@ -70,6 +74,13 @@ def day_count(cell: Column) -> Column:
     return _value(spaced, first, _after_first(spaced, first))
 
 
+def is_unreadable_count(cell: Column) -> Column:
+    """Whether ``day_count`` makes 0 of a text that is no number; blank cells and a single ``-`` mean none."""
+    spaced = _spaced(cell)
+    first = _first_token(spaced)
+    return ~spaced.isin("", "-") & _numeral(spaced, first, _after_first(spaced, first)).isNull()
+
+
 def with_day_counts(df: DataFrame, cells: dict[str, Column]) -> DataFrame:
     """Add one parsed day-count column per entry of ``cells`` (name -> cell expression).
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.labels import RATING_LABELS_BEST_FIRST
 from rollcall.functions.numbers import cents, safe_ratio
 from rollcall.operators.master import EMPLOYEE_COLUMNS, MASTER_COLUMNS
-from rollcall.operators.reports import dense_salary_levels
+from rollcall.operators.reports import top_salaries
 from rollcall.operators.sql_snippets import mean_double as sql_mean
 
 EMP = ("Employee_Name", "Designation", "Department")
@@ -159,7 +159,7 @@ GROUP BY Designation ORDER BY Avg_Score
 
 def top_paid_first_salary(first_rows: DataFrame, k: int = 3) -> DataFrame:
     """Top k salary levels per department, each employee's salary taken from their first month."""
-    return dense_salary_levels(first_rows, k).orderBy(
+    return top_salaries(first_rows, k).orderBy(
         "Department", "Salary_Rank", "Employee_Name", "Designation"
     )
 

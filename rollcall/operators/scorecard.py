@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.labels import leave_pattern
 from rollcall.functions.numbers import mean_2dp, pct_2dp
-from rollcall.operators.explore import first_row_per_employee
 from rollcall.operators.sql_snippets import LEAVE_PATTERN_CASE
 from rollcall.operators.sql_snippets import mean_2dp as sql_mean_2dp
 from rollcall.operators.sql_snippets import pct_2dp as sql_pct_2dp
@@ -129,57 +128,76 @@ FROM m GROUP BY Department, Year, Month_Num, Month ORDER BY Department, Year, Mo
 
 
 def headline_kpis(m: DataFrame) -> DataFrame:
-    """One row of headline figures for the year.
+    """One row of headline figures for the year, from one pass over the master.
 
-    Each figure is a scalar from a small aggregate (per designation, per
-    department, or global); the row is assembled from those scalars.
+    Rows are summed by employee and designation, then by department and
+    designation. The few rows that remain are added up once more for each
+    designation, each department and overall. Ties go to the alphabetically first.
     """
-    by_desig = m.groupBy("Designation").agg(F.sum("LWP_Deduction").alias("_ded"))
-    # Largest deduction total; ties go to the alphabetically first designation.
-    top_ded = (
-        by_desig.where(F.col("_ded").isNotNull())
-        .orderBy(F.desc("_ded"), "Designation")
-        .limit(1)
-    )
-    first_rows = first_row_per_employee(m)
-    by_dept = first_rows.groupBy("Department").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("Basic_Salary").alias("_basic"),
-        F.count("Basic_Salary").alias("_nb"),
+    first = F.min(F.struct("Year", "Month_Num", "Department", "Basic_Salary")).alias("first")
+    by_employee = (
+        m.groupBy("Employee_Name", "Designation")
+        .agg(
+            first,
+            F.sum("LWP_Deduction").alias("deduction"),
+            F.sum("Basic_Salary").alias("basic"),
+            F.sum("LWP").alias("lwp"),
+            F.max("LWP").alias("most_lwp"),
+            F.min("Attendance_Pct").alias("least_pct"),
+        )
+        .groupBy("Employee_Name")
+        .agg(
+            F.min("first").alias("first"),
+            F.sum("lwp").alias("lwp"),
+            F.max("most_lwp").alias("most_lwp"),
+            F.min("least_pct").alias("least_pct"),
+            F.collect_list(F.struct("Designation", "deduction", "basic")).alias("held"),
+        )
+        .select("*", F.posexplode("held").alias("nth", "as"))
     )
-    largest = by_dept.orderBy(F.desc("_n"), "Department").limit(1)
-    lowest_paid = (
-        by_dept.where(F.col("_nb") > 0)
-        .orderBy((F.col("_basic") / F.col("_nb")).asc(), "Department")
-        .limit(1)
+    once = F.col("nth") == 0
+    grid = by_employee.groupBy(F.col("first.Department").alias("Department"), F.col("as.Designation").alias("Designation")).agg(
+        F.sum("as.deduction").alias("deduction"),
+        F.sum("as.basic").alias("basic"),
+        F.count_if(once).alias("staff"),
+        F.count_if(once & (F.col("lwp") == 0)).alias("no_lwp"),
+        F.sum(F.when(once, F.col("first.Basic_Salary"))).alias("salaries"),
+        F.count(F.when(once, F.col("first.Basic_Salary"))).alias("salaried"),
+        F.max("most_lwp").alias("most_lwp"),
+        F.min("least_pct").alias("least_pct"),
     )
-    total_f = first_rows.select(F.count(F.lit(1))).scalar()
-    totals = m.agg(
-        F.sum("LWP_Deduction").alias("_ded"),
-        F.sum("Basic_Salary").alias("_basic"),
-        F.max("LWP").alias("_max_lwp"),
-        F.min("Attendance_Pct").alias("_min_pct"),
+    sums = ("deduction", "basic", "staff", "no_lwp", "salaries", "salaried")
+    levels = grid.groupingSets([["Designation"], ["Department"], []], "Designation", "Department").agg(
+        F.grouping_id().alias("level"),
+        *[F.sum(c).alias(c) for c in sums],
+        F.max("most_lwp").alias("most_lwp"),
+        F.min("least_pct").alias("least_pct"),
     )
-    zero_lwp = (
-        m.groupBy("Employee_Name").agg(F.sum("LWP").alias("_l")).where(F.col("_l") == 0).select(
-            F.count(F.lit(1))
-        )
+    designation, department, overall = (F.col("level") == level for level in (1, 2, 3))
+
+    def least(condition: Column, value: Column, name: str) -> Column:
+        return F.min(F.when(condition & value.isNotNull(), F.struct(value.alias("value"), F.col(name).alias("name"))))
+
+    def total(name: str) -> Column:
+        return F.max(F.when(overall, F.col(name)))
+
+    found = levels.agg(
+        least(designation, -F.col("deduction"), "Designation").alias("costliest"),
+        least(department, -F.col("staff"), "Department").alias("largest"),
+        least(department, F.try_divide("salaries", "salaried"), "Department").alias("lowest"),
+        *[total(c).alias(c) for c in (*sums, "most_lwp", "least_pct")],
     )
-    spark = m.sparkSession
-    return spark.range(1).select(
-        top_ded.select("Designation").scalar().alias("Top_Deduction_Designation"),
-        top_ded.select(F.col("_ded").cast("decimal(20,2)")).scalar().alias("Top_Deduction_Total"),
-        largest.select("Department").scalar().alias("Largest_Department"),
-        pct_2dp(largest.select(F.col("_n").cast("decimal(20,2)")).scalar(), total_f.cast("decimal(20,2)"), 9).alias(
-            "Largest_Department_Share_Pct"
-        ),
-        lowest_paid.select("Department").scalar().alias("Lowest_Paid_Department"),
-        pct_2dp(totals.select("_ded").scalar(), totals.select("_basic").scalar(), 9).alias(
-            "Deduction_Pct_Of_Basic"
-        ),
-        zero_lwp.scalar().cast("bigint").alias("Zero_LWP_Employees"),
-        totals.select("_max_lwp").scalar().cast("decimal(5,1)").alias("Max_Month_LWP"),
-        totals.select("_min_pct").scalar().cast("decimal(5,2)").alias("Min_Month_Attendance_Pct"),
+    money = "decimal(20,2)"
+    return found.select(
+        F.col("costliest.name").alias("Top_Deduction_Designation"),
+        (-F.col("costliest.value")).cast(money).alias("Top_Deduction_Total"),
+        F.col("largest.name").alias("Largest_Department"),
+        pct_2dp((-F.col("largest.value")).cast(money), F.col("staff").cast(money), 9).alias("Largest_Department_Share_Pct"),
+        F.col("lowest.name").alias("Lowest_Paid_Department"),
+        pct_2dp(F.col("deduction").cast(money), F.col("basic").cast(money), 9).alias("Deduction_Pct_Of_Basic"),
+        F.coalesce("no_lwp", F.lit(0)).alias("Zero_LWP_Employees"),
+        F.col("most_lwp").alias("Max_Month_LWP"),
+        F.col("least_pct").alias("Min_Month_Attendance_Pct"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import approx, deliveries, explore, files, quality, ratings, register, reports, scorecard, staffing
 from rollcall.operators import payroll as pay
 from rollcall.plans import catalog
-from rollcall.plans.pay_run import publish_pay_run
+from rollcall.plans.pay_run import publish_pay_corrections, publish_pay_run
 from rollcall.plans.warehouse import build_master, current_version, fresh_path, input_path, master_table, register_table
 from rollcall.sources import exports
 from rollcall.sources.tables import read_inputs
@@ -191,6 +191,15 @@ def top_paid(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.top_paid(master_table(spark, base_dir))
 
 
+def top_paid_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three best-paid people of each department, with everyone who earns as much as the third."""
+    return reports.top_paid(master_table(spark, base_dir), method="people")
+
+
+def leave_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.leave_ledger(master_table(spark, base_dir))
+
+
 def top_paid_from_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.top_paid_from_dimension(explore.distinct_employees(master_table(spark, base_dir)))
 
@@ -342,6 +351,10 @@ def skipped_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_version(spark, base_dir).table(spark, "skipped")
 
 
+def unreadable_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unreadable_day_counts(read_inputs(spark, base_dir).sheet_rows, register_table(spark, base_dir))
+
+
 def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     t = read_inputs(spark, base_dir)
     return deliveries.name_variants(t.sheet_rows, t.name_aliases)
@@ -366,6 +379,13 @@ def payroll_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_pay_run(register, read_inputs(spark, base_dir).staff_roster, input_path(spark, "pay_run", base_dir))
 
 
+def pay_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What revised registers change in pay, compared with a run on the original ones."""
+    paid, revised = (register_table(spark, base_dir, use_revised=use) for use in (False, True))
+    roster = read_inputs(spark, base_dir).staff_roster
+    return publish_pay_corrections(paid, revised, roster, input_path(spark, "pay_corrections", base_dir))
+
+
 def service_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     return staffing.service_spells(register_table(spark, base_dir, all_columns=True), read_inputs(spark, base_dir).month_calendar)
 

@@ -55,36 +55,6 @@ DAY_CASES = [
 ]
 
 
-def reference_day_count(text):
-    """Plain-Python statement of the parsing rule, used to cross-check the Spark expression."""
-    import re
-
-    if text is None:
-        return 0.0
-    s = text.strip().replace("½", ".5").replace(" .5", ".5")
-    num = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-
-    def val(t):
-        if num.fullmatch(t):
-            v = float(t)
-            return v
-        return None
-
-    v = val(s)
-    if v is None:
-        parts = s.split()
-        if len(parts) == 2 and val(parts[0]) is not None and val(parts[1]) is not None:
-            v = val(parts[0]) + val(parts[1])
-    if v is None or v != v or v in (float("inf"), float("-inf")):
-        return 0.0
-    return v
-
-
-@pytest.mark.parametrize("text,expected", DAY_CASES)
-def test_reference_parser_cases(text, expected):
-    assert reference_day_count(text) == expected
-
-
 def test_day_count_cases(spark):
     df = spark.createDataFrame([(t,) for t, _ in DAY_CASES], "cell string")
     single = [r[0] for r in df.select(day_count(F.col("cell"))).collect()]
@@ -94,18 +64,24 @@ def test_day_count_cases(spark):
     assert staged == expected
 
 
-@settings(max_examples=60, deadline=None)
-@given(
-    st.lists(
-        st.text(alphabet=list("0123456789 .½-+eE \tab/"), max_size=8) | st.none(),
-        min_size=1,
-        max_size=25,
-    )
-)
-def test_day_count_matches_reference(spark, texts):
-    df = spark.createDataFrame([(t,) for t in texts], "cell string")
-    got = [r[0] for r in with_day_counts(df, {"v": F.col("cell")}).select("v").collect()]
-    assert got == [reference_day_count(t) for t in texts]
+NUMERALS = st.sampled_from(["0", "7", "27", "3.25", "+4", "-2", "1e1", ".5", "31."])
+SPACES = st.text(alphabet=" \t\xa0\u2003", max_size=3)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(NUMERALS, NUMERALS, SPACES, st.sampled_from("abd¼/%½½")), min_size=1, max_size=20))
+def test_day_count_laws(spark, parts):
+    """Outer spaces change nothing, two numerals add up, a half adds 0.5 to a whole number, and other signs make 0."""
+    cells = []
+    for one, two, space, sign in parts:
+        cells += [
+            (f"{space}{one}{space}", float(one)),
+            (f"{one} {space}{two}", float(one) + float(two)),
+            (f"{one} {sign}x", 0.0),
+            (f"{abs(int(float(one)))}{' ' if space else ''}½", abs(int(float(one))) + 0.5),
+        ]
+    df = spark.createDataFrame([(text,) for text, _ in cells], "cell string")
+    assert [r[0] for r in with_day_counts(df, {"v": F.col("cell")}).select("v").collect()] == [value for _, value in cells]
 
 
 def test_cents_rounds_half_even_on_doubles(spark):

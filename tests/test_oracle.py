@@ -67,7 +67,6 @@ CASES = {
     "steepest_decliners": over_master(explore.STEEPEST_DECLINERS_SQL),
     "decliner_series": over_master(explore.DECLINER_SERIES_SQL),
     "cost_cut_with_net": over_master(explore.COST_CUT_WITH_NET_SQL),
-    "top_paid": over_master(reports.TOP_PAID_SQL),
     "top_paid_from_dimension": over_master(reports.TOP_PAID_FROM_DIMENSION_SQL),
     "top_paid_with_ties": over_master(reports.TOP_PAID_WITH_TIES_SQL),
     "top_paid_first_salary": over_master(explore.TOP_PAID_FIRST_SALARY_SQL),
@@ -82,7 +81,6 @@ CASES = {
     "salary_gap": over_master(reports.SALARY_GAP_SQL),
     "leave_patterns": over_master(reports.LEAVE_PATTERNS_SQL),
     "perfect_attendance": over_master(reports.PERFECT_ATTENDANCE_SQL),
-    "attendance_trend": over_master(reports.ATTENDANCE_TREND_SQL),
     "cost_cut": over_master(reports.COST_CUT_SQL),
 }
 

@@ -123,3 +123,36 @@ def test_sequential_ids_are_dense_and_ordered(spark):
     assert sorted(r.rid for r in ids) == list(range(1, 5001))
     ordered = [(r.k, r.v) for r in sorted(ids, key=lambda r: r.rid)]
     assert ordered == sorted(ordered)
+
+
+def test_best_paid_by_levels_and_by_people(spark):
+    pay = {"Admin": [350, 90, 90, 85], "Primary": [350, 90, 85, 85], "Secondary": [70]}
+    rows = [
+        {"Employee_Name": f"{department} {i}", "Department": department, "Basic_Salary": salary, "Month": month}
+        for department, salaries in pay.items()
+        for i, salary in enumerate(salaries)
+        for month in ("May", "June")
+    ]
+    rows.append({"Employee_Name": "Admin 3", "Department": "Admin", "Basic_Salary": 10, "Month": "July"})
+    m = master_rows(spark, rows)
+
+    def ranks(**options) -> dict:
+        found: dict[str, list] = {}
+        for r in reports.top_paid(m, **options).collect():
+            found.setdefault(r.Department, []).append((r.Salary_Rank, int(r.Basic_Salary)))
+        return found
+
+    assert ranks() == {
+        "Admin": [(1, 350), (2, 90), (2, 90), (3, 85)], "Primary": [(1, 350), (2, 90), (3, 85), (3, 85)], "Secondary": [(1, 70)],
+    }
+    assert ranks(method="people") == ranks() | {"Admin": [(1, 350), (2, 90), (2, 90)]}
+    assert ranks(method="people", k=4)["Admin"] == [(1, 350), (2, 90), (2, 90), (4, 85)]
+
+
+def test_leave_ledger(spark):
+    leave = [("May", 7, 1), ("June", 4, 2), ("June", 1, 0), ("August", 0, 3), ("January", 1, 4)]
+    m = master_rows(spark, [{"Month": month, "CL": cl, "LWP": lwp} for month, cl, lwp in leave] + [{"Employee_Name": "Bo", "CL": None, "LWP": 9}])
+    rows = reports.leave_ledger(m).orderBy("Employee_Name", "Year", "Month_Num").collect()
+    assert [tuple(float(r[c]) for c in ("CL", "LWP", "CL_To_Date", "CL_Left", "LWP_Since_Exhausted")) for r in rows] == [
+        (7, 1, 7, 5, 0), (5, 2, 12, 0, 0), (0, 3, 12, 0, 3), (1, 4, 13, 0, 7), (0, 9, 0, 12, 0),
+    ]

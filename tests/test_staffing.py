@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from rollcall.operators import ratings, staffing
+from pyspark.sql import functions as F
+
+from rollcall.operators import quality, ratings, staffing
 from rollcall.operators.register import clean_register
-from rollcall.plans.pay_run import publish_pay_run
+from rollcall.plans.pay_run import publish_pay_corrections, publish_pay_run
 from tests.helpers import calendar
 
 
@@ -97,3 +99,34 @@ def test_ratings_from_appraisals(spark, tables):
         ("Ann Lee", True, 5, 4), ("Cy Poe", False, 3, 3), ("MR.  bo  Ray", False, 3, 3), ("Total", False, 3, 3),
     }
     assert ratings.misfit_appraisals(appraisals).count() == 2
+
+
+def test_corrections_pay_what_revised_sheets_change(spark, tables, scratch):
+    paid, revised = _register(tables), _register(tables, use_revised=True)
+    rows = publish_pay_corrections(paid, revised, tables["staff_roster"], scratch).collect()
+    assert [tuple(r[c] for c in ("Employee_Name", "Month_Num", "Paid_Net", "Due_Net", "Correction")) for r in rows] == [
+        ("Ann Lee", 6, Decimal("28000.00"), Decimal("27000.00"), Decimal("-1000.00"))
+    ]
+    assert spark.read.parquet(scratch + "/set_aside").count() == 0
+    assert publish_pay_corrections(paid, paid, tables["staff_roster"], scratch).count() == 0
+    # without the June rows, and with May rows that disagree, nothing is claimed back
+    doubtful = paid.where("Month_Num = 5").union(paid.where("Month_Num = 5").withColumn("LWP", F.lit(9.0)))
+    assert publish_pay_corrections(paid, doubtful, tables["staff_roster"], scratch).count() == 0
+    assert {(r.Employee_Name, r.Month_Num, r.reason) for r in spark.read.parquet(scratch + "/set_aside").collect()} == {
+        ("Ann Lee", 5, "rows disagree"), ("Ann Lee", 6, "no longer listed"), ("Ann Lee", 9, "no longer listed"),
+    }
+
+
+def test_unreadable_day_counts(spark, tables):
+    counts = ["NA", " 1 1/2", "¼", "1d", "27 ½", "½", "1 2"]
+    rows = [
+        ("r/a/may.xlsx", 0, ["Sr.No", "Name"]), ("r/a/may.xlsx", 1, ["1", "Ann", *counts]), ("r/a/may.xlsx", 1, ["1", "Ann", *counts]),
+        ("r/a/may.xlsx", 2, ["2", "Bo", "0.0", "-", " - ", None, "", "\xa0", "0"]), ("r/a/may.xlsx", 3, ["Sr.No", "Name", "Days"]),
+        ("r/a/may.xlsx", 4, ["3", "Cy", "30"]), ("r/a/may.xlsx", 5, ["4", " ", "x"]),
+    ]
+    sheets = spark.createDataFrame(rows, tables["sheet_rows"].schema)
+    register = _register(tables | {"sheet_rows": sheets})
+    found = quality.unreadable_day_counts(sheets, register).collect()
+    assert sorted((r.row_idx, r.Employee_Name, r.count_name, r.cell_text) for r in found) == sorted(
+        2 * [(1, "Ann", n, t) for n, t in zip(["Total_Days", "Present_Days", "CL", "LWP"], counts, strict=False)]
+    )

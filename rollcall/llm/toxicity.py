@@ -1,11 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms are words and their beginnings, so that inflected forms are met too. Terms
-that labelled toxic texts use clearly more often than others make up the
-vocabulary, and an inverted index holds the TF-IDF vectors of the examples. Its
-postings lie in blocks of examples, each with its greatest weight: blocks are
-visited from the highest bound down, and the search ends exactly when no further
-block can reach the nearest examples found so far.
+Examples and texts are TF-IDF vectors over all words that several examples have.
+Their beginnings count as terms too, so that inflected forms are met. Terms that
+toxic examples use more often than others weigh more, but every term counts in a
+vector's length: one suspicious word in a long clean text changes little.
+
+An inverted index holds the examples. Its postings lie in blocks of examples,
+each with its greatest weight: blocks are visited from the highest bound down, and
+the search ends exactly when no further block can reach the nearest examples
+found so far.
 """
 
 from __future__ import annotations
@@ -24,28 +27,27 @@ from rollcall.llm.labelled import fold, half_positive, labelled_examples
 from rollcall.llm.tables import read_table, saved
 from rollcall.llm.words import slices, split_words
 
-EXAMPLES = 8_000
+EXAMPLES = 4_000
 NEIGHBOURS = 16
-BLOCK = 64
-PREFIXES = (4, 5, 6)
-#: A term must be in so many toxic examples, and so many times likelier there.
+BLOCK = 512
+#: Terms in fewer examples tell nothing and are left out.
 LEAST_EXAMPLES = 5
-LEAST_RATIO = 8.0
+#: Words of more letters also count by their first ones.
+PREFIX = 5
+#: How much more a term weighs for each unit of the logarithm by which it is likelier in toxic examples.
+RELEVANCE = 0.5
 #: How much the prior counts among the squared cosines of the neighbours.
-PRIOR_WEIGHT = 0.5
+PRIOR_WEIGHT = 1.0
 #: Texts that score less count as clean and are kept.
 TOXIC = 0.3
 
 
 def _forms(words: pa.Array) -> list[pa.Array]:
-    """The terms of each word: its letters in lower case, and their beginnings, marked by ``*``."""
+    """The terms of each word: its letters in lower case, and their beginning, marked by ``*``."""
     whole = pc.utf8_lower(pc.replace_substring_regex(words, r"[^\pL]+", ""))
-    lengths = pc.utf8_length(whole)
-    forms = [pc.if_else(pc.greater(lengths, 2), whole, None)]
-    for n in PREFIXES:
-        start = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, n), "*", "")
-        forms.append(pc.if_else(pc.greater(lengths, n), start, None))
-    return forms
+    length = pc.utf8_length(whole)
+    start = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, PREFIX), "*", "")
+    return [pc.if_else(pc.greater(length, 0), whole, None), pc.if_else(pc.greater(length, PREFIX), start, None)]
 
 
 def _example_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +81,10 @@ class ToxicityIndex(NamedTuple):
     """
 
     terms: pa.Array
-    idf: np.ndarray
+    term_weights: np.ndarray
     labels: np.ndarray
     stands_for: np.ndarray
-    ids: list
+    ids: pa.Array
     bounds: np.ndarray
     starts: np.ndarray
     examples: np.ndarray
@@ -97,11 +99,11 @@ class ToxicityIndex(NamedTuple):
         for b in np.argsort(-most, kind="stable"):
             if most[b] <= (best[-1] if len(best) == NEIGHBOURS else 0):
                 break
-            cosines = np.zeros(BLOCK)
-            for t, w in zip(terms, weights, strict=True):
-                a, z = self.starts[t * blocks + b : t * blocks + b + 2]
-                cosines[self.examples[a:z] - b * BLOCK] += w * self.weights[a:z]
-            met = np.flatnonzero(cosines)
+            cells = terms * blocks + b
+            first, many = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
+            at = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+            cosines = np.bincount(self.examples[at] - b * BLOCK, np.repeat(weights, many) * self.weights[at])
+            met = np.flatnonzero(cosines > (best[-1] if len(best) == NEIGHBOURS else 0))
             best, found = np.concatenate([best, cosines[met]]), np.concatenate([found, met + b * BLOCK])
             order = np.lexsort((found, -best))[:NEIGHBOURS]
             best, found = best[order], found[order]
@@ -112,53 +114,56 @@ def fit_toxicity(examples: DataFrame, share: float | None = None) -> ToxicityInd
     """Index the examples (id, text, label), whose number the caller bounds.
 
     ``share`` is the share of toxic texts where the examples come from, if they
-    were chosen to hold more of them.
+    were chosen to hold more of them. Without any examples, every text scores 0.
     """
     examples = saved(examples, "examples")
     total, toxic = examples.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    share = toxic / max(1, total) if share is None else share
+    clean_weight, toxic_weight = (1 - share) * total / max(1, total - toxic), share * total / max(1, toxic)
     id_type = examples.schema["id"].dataType.simpleString()
-    clean_weight, toxic_weight = (1.0, 1.0) if share is None else ((1 - share) * total / max(1, total - toxic), share * total / max(1, toxic))
     terms = saved(examples.mapInArrow(_example_terms, f"id {id_type}, label int, term string, times long"), "terms")
-    clean = F.col("examples") - F.col("toxic")
-    ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((clean + 0.5) / (total - toxic + 1))
     chosen = (
         terms.groupBy("term")
         .agg(F.count(F.lit(1)).alias("examples"), F.sum("label").alias("toxic"))
-        .where((F.col("toxic") >= LEAST_EXAMPLES) & (ratio >= LEAST_RATIO))
+        .where(F.col("examples") >= LEAST_EXAMPLES)
     )
-    vocabulary = chosen.orderBy("term").toPandas()
-    rows = terms.join(chosen.select("term"), "term").select("id", "label", "term", "times").toPandas()
-    idf = np.log1p(total / vocabulary["examples"].to_numpy(float))
-    rows = rows.sort_values(["label", "id", "term"])
-    example, ids = rows["id"].factorize()
-    term = np.searchsorted(vocabulary["term"].to_numpy(str), rows["term"].to_numpy(str)) if len(rows) else np.empty(0, int)
-    weight = np.log1p(rows["times"].to_numpy(float)) * idf[term]
-    weight /= np.sqrt(np.bincount(example, weight**2, len(ids)))[example]
+    vocabulary = chosen.orderBy("term").toArrow().combine_chunks()
+    with_term, with_toxic = (vocabulary[c].to_numpy().astype(float) for c in ("examples", "toxic"))
+    with_clean = with_term - with_toxic
+    rarity = np.log((total + 1) / (with_toxic * toxic_weight + with_clean * clean_weight + 1)).clip(min=0)
+    likelier = np.log((with_toxic + 1) / (toxic + 2)) - np.log((with_clean + 1) / (total - toxic + 2))
+    term_weights = rarity * (1 + RELEVANCE * likelier.clip(min=0))
+
+    rows = terms.join(chosen.select("term"), "term").select("id", "label", "term", "times").orderBy("label", "id", "term").toArrow()
+    coded = rows["id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    example, ids = coded.indices.to_numpy(), coded.dictionary
+    names = vocabulary["term"].combine_chunks()
+    term = pc.index_in(rows["term"].combine_chunks(), names).to_numpy().astype(np.int64)
+    weight = np.log1p(rows["times"].to_numpy()) * term_weights[term]
+    weight /= np.sqrt(np.bincount(example, weight**2, len(ids)).clip(min=1e-12))[example]
     labels = np.zeros(len(ids))
-    labels[example] = rows["label"]
+    labels[example] = rows["label"].to_numpy()
     blocks = -(-len(ids) // BLOCK)
     cell = term * blocks + example // BLOCK
     order = np.argsort(cell, kind="stable")
-    bounds = np.zeros(len(vocabulary) * blocks)
+    bounds = np.zeros(len(names) * blocks)
     np.maximum.at(bounds, cell, weight)
-    toxic_without = toxic_weight * (toxic - labels.sum())
-    clean_without = clean_weight * (total - toxic - (labels == 0).sum())
     return ToxicityIndex(
-        pa.array(vocabulary["term"], pa.string()),
-        idf,
+        names,
+        term_weights,
         labels,
         np.where(labels > 0, toxic_weight, clean_weight),
-        list(ids),
-        bounds.reshape(len(vocabulary), blocks),
+        ids,
+        bounds.reshape(len(names), blocks),
         np.searchsorted(cell[order], np.arange(len(bounds) + 1)),
         example[order],
         weight[order],
-        float((toxic_without + 0.5) / (toxic_without + clean_without + 1)),
+        float(share),
     )
 
 
-def _scores(index: ToxicityIndex, texts: pa.Array) -> tuple[np.ndarray, list[list]]:
-    """Each text's score and the ids of its nearest examples."""
+def _scores(index: ToxicityIndex, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each text's score and its nearest examples."""
     bounds, codes, distinct = split_words(texts)
     rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
     pairs = []
@@ -166,16 +171,18 @@ def _scores(index: ToxicityIndex, texts: pa.Array) -> tuple[np.ndarray, list[lis
         term = pc.fill_null(pc.index_in(form, index.terms), -1).to_numpy(zero_copy_only=False)[codes]
         pairs.append(rows[term >= 0] * len(index.terms) + term[term >= 0])
     pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
-    scores, nearest = np.full(len(texts), index.prior), [[] for _ in range(len(texts))]
+    scores, nearest = np.full(len(texts), index.prior), [np.empty(0, np.int64)] * len(texts)
     row, term = np.divmod(pairs, max(1, len(index.terms)))
-    for r in np.unique(row):
-        a, z = np.searchsorted(row, [r, r + 1])
-        weights = np.log1p(times[a:z]) * index.idf[term[a:z]]
-        found, cosines = index.nearest(term[a:z], weights / np.linalg.norm(weights))
-        votes = cosines**2 * index.stands_for[found]
-        toxic = votes @ index.labels[found] / votes.sum() if len(found) else 0.0
-        scores[r] = (cosines @ cosines * toxic + PRIOR_WEIGHT * index.prior) / (cosines @ cosines + PRIOR_WEIGHT)
-        nearest[r] = [index.ids[i] for i in found]
+    weights = np.log1p(times) * index.term_weights[term]
+    cuts = np.searchsorted(row, np.arange(len(texts) + 1))
+    for i, (a, z) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        length = np.linalg.norm(weights[a:z])
+        if length > 0:
+            nearest[i], cosines = index.nearest(term[a:z], weights[a:z] / length)
+            near = cosines**2
+            votes = near * index.stands_for[nearest[i]]
+            toxic = votes @ index.labels[nearest[i]] / max(votes.sum(), 1e-12)
+            scores[i] = (near.sum() * toxic + PRIOR_WEIGHT * index.prior) / (near.sum() + PRIOR_WEIGHT)
     return scores, nearest
 
 
@@ -183,7 +190,13 @@ def _score(index: ToxicityIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[
     for batch in slices(batches):
         scores, nearest = _scores(index, batch["text"])
         yield pa.record_batch(
-            {"id": batch["id"], "score": pa.array(scores), "nearest": pa.array(nearest, pa.list_(batch["id"].type))}
+            {
+                "id": batch["id"],
+                "score": pa.array(scores),
+                "nearest": pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *map(len, nearest)]), pa.int32()), index.ids.take(pa.array(np.concatenate(nearest)))
+                ),
+            }
         )
 
 
@@ -198,7 +211,7 @@ def score_toxicity(docs: DataFrame, index: ToxicityIndex, id_col: str = "doc_id"
     ``score`` (0 to 1) estimates how likely the text is toxic; ``nearest`` has
     the ids of the labelled examples that speak for it, nearest first. A text
     without known terms, such as a null or empty one, has the share of toxic
-    texts among examples like it, and no neighbours. Repeated rows are all scored.
+    texts among all, and no neighbours. Repeated rows are all scored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()

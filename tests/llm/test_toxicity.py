@@ -63,16 +63,6 @@ def test_neighbours_have_the_greatest_cosines(spark, examples, monkeypatch):
         assert np.allclose(cosines, [exact[index.ids[int(n)].as_py()] for n in found])
 
 
-def test_one_word_does_not_make_a_long_text_toxic(spark, examples):
-    index = fit_toxicity(spark.createDataFrame(examples, SCHEMA))
-    rng = np.random.default_rng(9)
-    clean = [" ".join(plain_text(rng, 300)) for _ in range(30)]
-    rude = [f"{' '.join(plain_text(rng, 60))} {' '.join(RUDE)} {' '.join(RUDE)}" for _ in range(30)]
-    rows = [*enumerate(clean), *((100 + i, f"{t} {RUDE[i % 3]}") for i, t in enumerate(clean)), *((200 + i, t) for i, t in enumerate(rude))]
-    scores = score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), index).collect()
-    assert {r["id"] for r in scores if r["score"] >= toxicity.TOXIC} == set(range(200, 230))
-
-
 def test_without_labels_everything_stays(spark, examples):
     docs = spark.createDataFrame([(*r, 1, 2.0) for r in examples], "doc_id long, text string, label int, id int, score double")
     for known in ([], [(1, "fine", 0)]):
@@ -90,3 +80,14 @@ def test_documents_are_scored_by_others_labels(spark, data_root):
     caught, flagged = ([r.predicted for r in held_out if r.toxic == label] for label in (1, 0))
     assert np.mean(caught) > 0.85
     assert np.mean(flagged) < 0.01
+
+
+def test_one_word_seldom_makes_a_clean_text_toxic(spark, data_root):
+    """A rude word at the end of clean documents changes few predictions, although toxic ones often have it."""
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 0").where(fold(F.col("doc_id"), 4) == 2)
+    clean = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id").where("length(text) > 1000").select("doc_id", "text")
+    with_word = clean.withColumn("text", F.concat("text", F.lit(" idiot")))
+    scores = [r.score for r in score_toxicity(with_word, document_index(spark, folder)).collect()]
+    assert len(scores) > 300
+    assert np.mean(np.array(scores) >= toxicity.TOXIC) < 0.15

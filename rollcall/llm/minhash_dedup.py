@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
+from rollcall.llm.pair_check import set_digest, similar_pairs
 from rollcall.llm.tables import read_table, saved
 from rollcall.llm.words import slices, split_words
 
@@ -37,8 +37,6 @@ BAND_COORDINATES = 6
 SKETCH_BITS = 1024
 #: So often, the texts of a meeting are compared with one of them before the rest are compared with each other.
 ROUNDS = 2
-#: A text is compared with so many others in one go.
-COMPARISONS = 512
 SLICE_BYTES = 1 << 20
 FACTORS = np.array([0x7FEB352D, 0x846CA68B], np.uint32)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -81,10 +79,6 @@ def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     return out.T
 
 
-def _digests(sets: list[np.ndarray]) -> list[int]:
-    return [int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
-
-
 def _sketch(grams: np.ndarray) -> np.ndarray:
     """For each of some classes of elements, whether their number is odd."""
     bits = SKETCH_BITS
@@ -99,7 +93,7 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in slices(batches, most_bytes=SLICE_BYTES):
         sets = shingle_sets(batch["text"])
-        digests = _digests(sets)
+        digests = [set_digest(s) for s in sets]
         fresh = []
         for i, digest in enumerate(digests):
             if len(sets[i]) and digest not in seen:
@@ -143,49 +137,10 @@ def _side(classes: DataFrame, side: str, *more: str) -> DataFrame:
     return classes.select(F.col("digest").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("size", "sketch", *more)])
 
 
-def _texts_by_digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        yield pa.record_batch({"digest": pa.array(_digests(shingle_sets(batch["text"])), pa.int64()), "text": batch["text"]})
-
-
-def _compared(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The similar pairs of rows that begin, for every a, with the text of a itself."""
-    first = np.empty(0, np.uint64)
-    for batch in slices(batches):
-        a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
-        linked = np.zeros(len(batch), bool)
-        for i, grams in enumerate(shingle_sets(batch["text"])):
-            if a[i] == b[i]:
-                first = grams
-                continue
-            place = np.minimum(np.searchsorted(first, grams), len(first) - 1)
-            shared = np.count_nonzero(first[place] == grams)
-            linked[i] = 100 * shared >= percent * (len(first) + len(grams) - shared)
-        yield pa.record_batch({"a": a[linked], "b": b[linked]})
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of different digests whose full sets are similar.
-
-    The texts that a is compared with stand behind it in one partition. If there
-    are many, they are dealt to several, each with a's text in front.
-    """
-    pairs = saved(pairs, "pairs")
-    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARISONS).alias("parts"))
-    dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
-    leading = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("b"))
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    ids = classes.join(wanted, "digest").select("id").distinct()
-    found = saved(
-        texts.join(ids, "id", "left_semi")
-        .select("text")
-        .mapInArrow(_texts_by_digest, "digest long, text string")
-        .dropDuplicates(["digest"]),
-        "texts",
-    )
-    rows = dealt.union(leading).join(found, F.col("b") == F.col("digest")).select("a", "part", "b", "text")
-    in_order = rows.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
-    return saved(in_order.select("a", "b", "text").mapInArrow(partial(_compared, percent), "a long, b long"), "similar")
+def similar_sets(percent: int, first: np.ndarray, others: list[np.ndarray]) -> list[bool]:
+    """Which of the sorted sets ``others`` reach the Jaccard similarity with ``first``."""
+    shared = [np.count_nonzero(first[np.minimum(np.searchsorted(first, s), len(first) - 1)] == s) for s in others]
+    return [100 * n >= percent * (len(first) + len(s) - n) for n, s in zip(shared, others, strict=True)]
 
 
 def _members(meetings: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -263,7 +218,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     for turn in range(ROUNDS + 1):
         members = _members(meetings, roots)
         pairs = _pairs_with_one(members, classes, percent, turn) if turn < ROUNDS else _other_pairs(members, classes, percent)
-        similar = _confirmed(pairs, texts, classes, percent)
+        similar = similar_pairs(pairs, texts, classes, shingle_sets, partial(similar_sets, percent))
         links = similar if links is None else links.union(similar)
         roots = saved(connected_components(links), "roots")
 

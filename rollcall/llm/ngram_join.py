@@ -16,9 +16,8 @@ all of its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
+from rollcall.llm.pair_check import set_digest, similar_pairs
 from rollcall.llm.tables import read_table, saved
 from rollcall.llm.words import slices, split_words
 
@@ -42,8 +42,6 @@ LEADERS = 8
 EARLIER_CROWDS = 8
 #: The least number of bits in a sketch; it is quadrupled until it reaches the set's size.
 SKETCH_BITS = 1024
-#: Bits of the largest bitmap sent to all tasks: 64 MB.
-FILTER_BITS = 1 << 29
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,10 +74,6 @@ def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
-def _digest(grams: np.ndarray) -> int:
-    return int.from_bytes(blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
-
-
 def _sketch(grams: np.ndarray) -> np.ndarray:
     """For each of some classes of elements, whether their number is odd."""
     bits = SKETCH_BITS
@@ -97,7 +91,7 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "id": batch["id"],
                 "size": pa.array([len(s) for s in sets], pa.int64()),
-                "digest": pa.array([_digest(s) for s in sets], pa.int64()),
+                "digest": pa.array([set_digest(s) for s in sets], pa.int64()),
                 "gram": pa.nulls(len(sets), pa.int64()),
                 "sketch": pa.array([_sketch(s) for s in sets], pa.list_(pa.int64())),
             }
@@ -123,7 +117,7 @@ def _prefixes(frequent: np.ndarray, percent: int, batches: Iterable[pa.RecordBat
     for batch in slices(batches):
         grams, digests = [], []
         for s in ngram_sets(batch["text"]):
-            digest = _digest(s)
+            digest = set_digest(s)
             if not len(s) or digest in seen:
                 continue
             seen.add(digest)
@@ -141,37 +135,6 @@ def _prefixes(frequent: np.ndarray, percent: int, batches: Iterable[pa.RecordBat
             )
 
 
-def _bitmap(digests: DataFrame) -> np.ndarray:
-    """A bitmap with the bit of every digest set, of FILTER_BITS at most, eight to a byte.
-
-    It lets tasks pass over texts that no candidate pair needs. Beyond its full
-    size it only lets more texts through.
-    """
-    words = min(FILTER_BITS, 1 << (16 * digests.count() + 64).bit_length()) // 64
-    bit = F.pmod("digest", F.lit(words * 64))
-    set_bits = digests.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, int(pmod(digest, {words * 64}) & 63))").alias("bit"))
-    rows = set_bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bitmap = np.zeros(words, np.int64)
-    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return bitmap.view(np.uint8)
-
-
-def _has_bit(bitmap: np.ndarray, digest: int) -> bool:
-    bit = digest % (8 * len(bitmap))
-    return bool(bitmap[bit >> 3] >> (bit & 7) & 1)
-
-
-def _sets(wanted: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The digest and the elements of every wanted set, once for each task."""
-    seen: set[int] = set()
-    for batch in slices(batches):
-        found = {d: s for s in ngram_sets(batch["text"]) if len(s) and _has_bit(wanted, d := _digest(s)) and d not in seen}
-        seen.update(found)
-        yield pa.record_batch(
-            {"digest": pa.array(found, pa.int64()), "grams": pa.array([s.tobytes() for s in found.values()], pa.binary())}
-        )
-
-
 def similar_sets(probe: np.ndarray, others: list[np.ndarray], percent: int = PERCENT) -> list[bool]:
     """Which of the sorted sets ``others`` reach the Jaccard similarity with ``probe``.
 
@@ -197,19 +160,6 @@ def similar_sets(probe: np.ndarray, others: list[np.ndarray], percent: int = PER
     return similar
 
 
-def _links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "b_grams"):
-        probes = batch["a"].to_numpy()
-        for a in np.unique(probes):
-            rows = np.flatnonzero(probes == a)
-            probe, *others = [
-                np.frombuffer(batch[side][int(i)].as_buffer(), np.uint64)
-                for side, i in [("a_grams", rows[0]), *[("b_grams", i) for i in rows]]
-            ]
-            linked = rows[similar_sets(probe, others, percent)]
-            yield pa.record_batch({"a": batch["a"].take(pa.array(linked)), "b": batch["b"].take(pa.array(linked))})
-
-
 def _may_be_similar(percent: int) -> Column:
     """Whether the sizes and sketches of a and b leave them a chance.
 
@@ -229,16 +179,6 @@ def _sketched(classes: DataFrame, side: str) -> DataFrame:
     return classes.select(F.col("digest").alias(side), F.col("size").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch"))
 
 
-def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that are similar."""
-    digests = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    sets = saved(sets_of(digests), "sets")
-    b_sets = sets.select(F.col("digest").alias("b"), F.col("grams").alias("b_grams"))
-    a_sets = sets.select(F.col("digest").alias("a"), F.col("grams").alias("a_grams"))
-    rows = pairs.join(b_sets, "b").join(a_sets, "a")
-    return saved(rows.mapInArrow(partial(_links, percent), "a long, b long"), "similar")
-
-
 def _first_pairs(meetings: DataFrame) -> DataFrame:
     """In each crowd, all classes with those that lead it."""
     leaders = meetings.where("leads").select("crowd", F.col("digest").alias("a"))
@@ -305,7 +245,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     common = profiles.where("gram is not null").groupBy("gram").agg(F.sum("size").alias("texts")).where(F.col("texts") >= least)
     frequent = np.sort(common.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
     classes = saved(
-        rows.where("size > 0")
+        rows.where("size > 0 and id is not null")
         .groupBy("digest")
         .agg(F.min("id").alias("id"), F.any_value("size").alias("size"), F.any_value("sketch").alias("sketch")),
         "classes",
@@ -325,17 +265,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
         "meetings",
     )
 
-    def sets_of(digests: DataFrame) -> DataFrame:
-        sets = texts.select("text").mapInArrow(partial(_sets, _bitmap(digests)), "digest long, grams binary")
-        return sets.dropDuplicates(["digest"])
+    def verified(pairs: DataFrame) -> DataFrame:
+        return similar_pairs(pairs, texts, classes, ngram_sets, partial(similar_sets, percent=percent))
 
     pairs = _first_pairs(meetings).distinct().join(_sketched(classes, "a"), "a").join(_sketched(classes, "b"), "b")
     first = saved(pairs.where(_may_be_similar(percent)).select("a", "b"), "first-pairs")
-    links = _verified(first, sets_of, percent)
+    links = verified(first)
     roots = saved(connected_components(links), "roots")
     others = saved(_other_pairs(meetings, roots, classes, percent).join(first, ["a", "b"], "left_anti"), "other-pairs")
     if not others.isEmpty():
-        links = links.union(_verified(others, sets_of, percent))
+        links = links.union(verified(others))
         roots = saved(connected_components(links), "roots")
     named = classes.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
         "digest", F.coalesce("root", "digest").alias("root"), "id"

@@ -16,6 +16,8 @@ from rollcall.llm.words import slices
 
 #: A text is compared with so many others in one partition.
 COMPARISONS = 512
+#: Up to so many ids are sent to all tasks to find their texts (some 100 MB); more are joined.
+BROADCAST_IDS = 4_000_000
 
 Sets = Callable[[pa.Array], list[np.ndarray]]
 #: Which of some sets are similar to the first one.
@@ -60,7 +62,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, classes: DataFrame, sets:
     dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
     leading = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("b"))
     wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    ids = classes.join(wanted, "digest").select("id").distinct()
+    ids = saved(classes.join(wanted, "digest").select("id").distinct(), "ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     found = saved(
         texts.join(ids, "id", "left_semi")
         .select("text")

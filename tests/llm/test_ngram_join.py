@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+from rollcall.llm import pair_check
 from rollcall.llm.ngram_join import document_near_duplicates, near_duplicates
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -51,3 +52,10 @@ def test_whole_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(map(tuple, document_near_duplicates(spark, folder).collect())) == brute_force([tuple(t) for t in texts])
+
+
+def test_joined_ids_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(pair_check, "BROADCAST_IDS", 1)
+    texts = [(i, " ".join(f"w{n}" for n in range(i % 7, 90))) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates(docs).collect())) == brute_force(texts)

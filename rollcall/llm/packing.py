@@ -30,7 +30,7 @@ OPEN_SEQUENCES = 32
 END_ID = 1
 WORDS_AT_ONCE = 500
 #: Larger slices repeat more words, each of which is encoded once.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: So many partitions leave their last, partly filled sequence to one merging task.
 MERGED_PARTITIONS = 1024
 

@@ -14,13 +14,17 @@ SLICE_BYTES = 4 << 20
 def slices(
     batches: Iterable[pa.RecordBatch], text_col: str = "text", most_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``most_bytes`` of text at most, or one row."""
+    """The same rows in batches that hold about ``most_bytes`` of text at most, or one row.
+
+    Python workers go on to other tasks, so unused memory is given back at the end.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // most_bytes
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(part)], strict=True):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -69,9 +69,9 @@ SPACES = st.text(alphabet=" \t\xa0\u2003", max_size=3)
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.tuples(NUMERALS, NUMERALS, SPACES, st.sampled_from("abd¼/%½½")), min_size=1, max_size=20))
+@given(st.lists(st.tuples(NUMERALS, NUMERALS.filter(lambda n: n != ".5"), SPACES, st.sampled_from("abd¼/%½½")), min_size=1, max_size=20))
 def test_day_count_laws(spark, parts):
-    """Outer spaces change nothing, two numerals add up, a half adds 0.5 to a whole number, and other signs make 0."""
+    """Outer spaces change nothing, two numerals add up (but for ``.5``, which is read as a half), a half adds 0.5 to a whole number, and other signs make 0."""
     cells = []
     for one, two, space, sign in parts:
         cells += [

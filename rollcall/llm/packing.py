@@ -29,6 +29,8 @@ SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 32
 END_ID = 1
 WORDS_AT_ONCE = 500
+#: The tokenizer's results take far more memory than the ids in them, so only so many texts are encoded at once.
+TEXTS_AT_ONCE = 16
 #: Larger slices repeat more words, each of which is encoded once.
 SLICE_BYTES = 16 << 20
 #: So many partitions leave their last, partly filled sequence to one merging task.
@@ -93,6 +95,13 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
+    """The ids of each text."""
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        for found in tokenizer.encode_batch_fast(texts[i : i + TEXTS_AT_ONCE], add_special_tokens=False):
+            yield np.array(found.ids, np.uint32)
+
+
 def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words in one array, and the number of ids of each word.
 
@@ -107,11 +116,10 @@ def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.nd
     mark_ids = tokenizer.encode(mark, add_special_tokens=False).ids
     if len(mark_ids) == 1:
         texts = ["".join(f"{w} {mark} " for w in words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        ids = np.concatenate(list(_encoded(tokenizer, texts)))
         marks = ids == mark_ids[0]
         return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
-    found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    found = list(_encoded(tokenizer, words))
     return np.concatenate(found), np.array([len(i) for i in found])
 
 
@@ -124,7 +132,9 @@ def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> list[np.ndarray]:
     starts = np.cumsum(lengths) - lengths
     taken = lengths[codes]
     ends = np.cumsum(taken)
-    ids = flat[np.arange(taken.sum()) + np.repeat(starts[codes] - ends + taken, taken)]
+    places = np.repeat(starts[codes] - ends + taken, taken)
+    places += np.arange(len(places))
+    ids = flat[places]
     cuts = np.concatenate([[0], ends])[bounds]
     return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 

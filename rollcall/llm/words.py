@@ -16,7 +16,8 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``most_bytes`` of text at most, or one row.
 
-    Python workers go on to other tasks, so unused memory is given back at the end.
+    Python workers go on to other tasks, so unused memory is given back at the end:
+    Arrow's own, and through the system's pool also that of NumPy and the tokenizers.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
@@ -25,6 +26,7 @@ def slices(
         for start, end in zip(starts, [*starts[1:], len(part)], strict=True):
             yield batch.slice(start, end - start)
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -1,11 +1,11 @@
 """Conversations rebuilt from messages that quote what they answer.
 
 Quoted lines start with one ``>`` for each level. The lines quoted once are what
-the answered message said itself; deeper ones are older and tell nothing new. A
-hash of every such line leads to the latest earlier message with that line. If
-the lines of a reply lead to different messages, the search goes on from the
-earliest of them, until one message has all the lines. The chains of replies
-then give every message its conversation and its turn, without the quotes.
+the answered message said itself. Hashes stand for the lines. Equal sets of quoted
+lines are looked up once: the rarest line of a set leads to the messages that may
+have all of its lines, and each reply answers the latest of these before it. The
+chains of replies then give every message its conversation and its turn, without
+the quotes.
 """
 
 from __future__ import annotations
@@ -19,38 +19,42 @@ from rollcall.functions.text import strip
 from rollcall.llm.tables import read_table, saved
 
 
-def _lines(text: Column) -> tuple[Column, Column]:
-    """The author's own lines, and the lines that are quoted once, without their marks and outer white space."""
+def _own_lines(text: Column) -> Column:
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: ~line.startswith(">"))
+
+
+def _lines(text: Column, scope: Sequence[str]) -> tuple[Column, Column]:
+    """Hashes of the author's own lines, and of the lines that are quoted once, without their marks and outer white space."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    own = F.filter(lines, lambda line: ~line.startswith(">"))
     quoted = F.transform(F.filter(lines, lambda line: line.startswith(">")), lambda line: strip(F.substr(line, F.lit(2))))
-    return own, F.filter(quoted, lambda line: (line != "") & ~line.startswith(">"))
+    quoted = F.filter(quoted, lambda line: (line != "") & ~line.startswith(">"))
+    return _hashes(_own_lines(text), scope), _hashes(quoted, scope)
 
 
-def _hashes(lines: Column) -> Column:
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(strip(line))))
+def _hashes(lines: Column, scope: Sequence[str]) -> Column:
+    """Different for equal lines of different scopes."""
+    return F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(*scope, strip(line)))))
 
 
-def _latest_with_line(said: DataFrame, asked: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """(id, found) for every asked line: the latest message with that line before the asked time, or NULL.
+def _latest_with_all(said: DataFrame, asked: DataFrame) -> DataFrame:
+    """(id, found) for every asked set of lines: the latest message with that set before the asked time, or NULL.
 
-    The lines of a day are gone through in order. What was said before that day
-    comes from a table of the last message of each day, so that a line that very
+    The messages of a day are gone through in order. What was said before that day
+    comes from a table of the last message of each day, so that a set that very
     many messages have is spread over their days.
     """
-    day = F.to_date("at.time")
     both = said.withColumns({"id": F.lit(None), "turn": F.lit(1), "said": F.col("at")}).unionByName(
-        asked.withColumn("said", F.lit(None).cast(said.schema["at"].dataType))
+        # a message may not answer itself
+        asked.withColumns({"turn": F.lit(0), "said": F.lit(None).cast(said.schema["at"].dataType)})
     )
-    both = both.withColumn("day", day)
-    line = [*scope, "line"]
-    earlier_days = Window.partitionBy(*line).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    both = both.withColumn("day", F.to_date("at.time"))
+    earlier_days = Window.partitionBy("set").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = saved(
-        both.groupBy(*line, "day").agg(F.max("said").alias("last")).withColumn("before", F.max("last").over(earlier_days)).drop("last"),
+        both.groupBy("set", "day").agg(F.max("said").alias("last")).withColumn("before", F.max("last").over(earlier_days)).drop("last"),
         "days",
     )
-    so_far = Window.partitionBy(*line, "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
-    same = [F.col(f"asked.{c}").eqNullSafe(F.col(f"days.{c}")) for c in (*line, "day")]
+    so_far = Window.partitionBy("set", "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    same = (F.col("asked.set") == F.col("days.set")) & F.col("asked.day").eqNullSafe(F.col("days.day"))
     return (
         both.withColumn("today", F.max("said").over(so_far))
         .where("id is not null")
@@ -60,29 +64,21 @@ def _latest_with_line(said: DataFrame, asked: DataFrame, scope: Sequence[str]) -
     )
 
 
-def _answered(messages: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """(id, parent): the latest earlier message of the same scope that has all lines which a message quotes."""
-    quoted = saved(messages.where(F.size("quoted") > 0).select(*scope, "id", "at", F.explode("quoted").alias("line")), "quoted")
-    said = messages.select(*scope, "at", F.explode("own").alias("line"))
-    same = [F.col(f"said.{c}").eqNullSafe(F.col(f"wanted.{c}")) for c in (*scope, "line")]
-    said = saved(said.alias("said").join(quoted.select(*scope, "line").distinct().alias("wanted"), same, "left_semi"), "said")
-    # a message may not answer itself, but the place where the last round ended may be the answer
-    asked = quoted.withColumn("turn", F.lit(0))
-    answers = None
-    while True:
-        found = saved(
-            _latest_with_line(said, asked, scope)
-            .groupBy("id")
-            .agg(F.min("found").alias("first"), F.max("found").alias("last"), F.count_if(F.col("found").isNull()).alias("missed"))
-            .where("missed = 0"),
-            "found",
-        )
-        answer = found.where(F.col("first") == F.col("last")).select("id", F.col("first.id").alias("parent"))
-        answers = answer if answers is None else answers.union(answer)
-        still_open = found.where(F.col("first") != F.col("last")).select("id", F.col("first").alias("at"))
-        if still_open.isEmpty():
-            return answers
-        asked = quoted.drop("at").join(still_open, "id").withColumn("turn", F.lit(2))
+def _answered(messages: DataFrame) -> DataFrame:
+    """(id, parent): the latest earlier message that has all lines which a message quotes."""
+    quoting = messages.where(F.size("quoted") > 0).withColumn("set", F.xxhash64("quoted"))
+    sets = saved(quoting.select("set", "quoted").dropDuplicates(["set"]), "sets")
+    wanted = saved(sets.select("set", F.explode("quoted").alias("line")), "wanted")
+    said = messages.select("id", F.explode("said").alias("line")).join(wanted.select("line").distinct(), "line", "left_semi")
+    said = saved(said, "said")
+    uses = said.groupBy("line").agg(F.count(F.lit(1)).alias("uses"))
+    rarest = wanted.join(uses, "line", "left").groupBy("set").agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "line")).alias("rarest"))
+    keys = saved(sets.join(rarest.where("rarest.uses > 0"), "set").select("set", "quoted", "rarest.line"), "keys")
+    holders = said.join(keys.select("line").distinct(), "line", "left_semi").join(messages.select("id", "at", F.col("said").alias("all")), "id")
+    has_all = F.size(F.array_except("quoted", "all")) == 0
+    found = saved(holders.join(keys, "line").where(has_all).select("set", "at"), "found")
+    answers = _latest_with_all(found, quoting.select("set", "id", "at"))
+    return answers.where("found is not null").select("id", F.col("found.id").alias("parent"))
 
 
 def link_quotes(
@@ -106,12 +102,12 @@ def link_quotes(
     counts as empty, and rows without an id stand alone. Rows that share an id
     are all returned; the earliest of them decides what the message answers.
     """
-    own, quoted = _lines(F.col(text_col))
+    said, quoted = _lines(F.col(text_col), scope)
     at = F.struct(F.col(time_col).alias("time"), F.col(id_col).alias("id"))
-    row = F.struct(at.alias("at"), _hashes(own).alias("own"), _hashes(quoted).alias("quoted"), *scope)
+    row = F.struct(at.alias("at"), said.alias("said"), quoted.alias("quoted"))
     known = messages.where(F.col(id_col).isNotNull())
     parsed = saved(known.groupBy(F.col(id_col).alias("id")).agg(F.min(row).alias("row")).select("id", "row.*"), "messages")
-    parents = saved(_answered(parsed, scope), "parents")
+    parents = saved(_answered(parsed), "parents")
 
     # each round doubles the replies that an open row looks back over; closed ones have reached the first message
     rows = parents.select("id", F.col("parent").alias("top"), F.lit(1).alias("turn"))
@@ -128,7 +124,7 @@ def link_quotes(
         F.coalesce("top", f"message.{id_col}").alias("conversation_id"),
         F.coalesce("turn", F.lit(0)).alias("turn"),
         F.col("parent").alias("reply_to"),
-        strip(F.array_join(_lines(F.col(f"message.{text_col}"))[0], "\n")).alias("text"),
+        strip(F.array_join(_own_lines(F.col(f"message.{text_col}")), "\n")).alias("text"),
         *[F.col(f"message.{c}").alias(c) for c in keep],
     )
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from rollcall.llm import quote_linking
 from rollcall.llm.quote_linking import link_quotes, mail_conversations
+from rollcall.llm.tables import saved
 
 
 def brute_force(messages: list[tuple]) -> set[tuple]:
@@ -61,3 +63,15 @@ def test_whole_table(spark, data_root):
     rows = spark.read.parquet(f"{folder}/messages.parquet").select("message_id", "mailbox", "sent_at", "text").collect()
     got = {tuple(r[c] for c in ("message_id", "conversation_id", "turn", "reply_to", "own_text")) for r in mail_conversations(spark, folder).collect()}
     assert got == brute_force([tuple(r) for r in rows])
+
+
+def test_work_does_not_grow_with_the_way_back(spark, monkeypatch):
+    """A reply to an old message, whose two lines were since said many times, but apart."""
+    tables = []
+    monkeypatch.setattr(quote_linking, "saved", lambda df, name: tables.append(name) or saved(df, name))
+    start = dt.datetime(2025, 5, 1)
+    texts = ["ok\nyes", *["ok", "yes"] * 12, "> ok\n> yes\nboth", "> ok\n> yes\n> never said"]
+    messages = [(i, "a", start + dt.timedelta(hours=i), t) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(messages, "message_id long, mailbox string, sent_at timestamp, text string")
+    assert found(link_quotes(table)) == brute_force(messages)
+    assert len(tables) < 15

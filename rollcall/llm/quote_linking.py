@@ -19,21 +19,35 @@ from rollcall.functions.text import strip
 from rollcall.llm.tables import read_table, saved
 
 
+# The marks before a quoted line, one for each level.
+_MARKS = r"(?U)^(?:>\s*)+"
+
+
 def _own_lines(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: ~line.startswith(">"))
 
 
-def _lines(text: Column, scope: Sequence[str]) -> tuple[Column, Column]:
-    """Hashes of the author's own lines, and of the lines that are quoted once, without their marks and outer white space."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    quoted = F.transform(F.filter(lines, lambda line: line.startswith(">")), lambda line: strip(F.substr(line, F.lit(2))))
-    quoted = F.filter(quoted, lambda line: (line != "") & ~line.startswith(">"))
-    return _hashes(_own_lines(text), scope), _hashes(quoted, scope)
+def _lines(text: Column, scope: Sequence[str], older_quotes: bool) -> tuple[Column, Column]:
+    """Hashes of what a message says, and of what it expects the answered one to say.
+
+    A line counts with its level, so equal lines differ if one is the author's own
+    and the other a quote. In the answered message, each quote stood one level higher.
+    """
+    lines = F.transform(
+        F.split(F.coalesce(text, F.lit("")), "\n"),
+        lambda line: F.struct(
+            F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", "")).alias("level"),
+            strip(F.regexp_replace(line, _MARKS, "")).alias("line"),
+        ),
+    )
+    said = F.filter(lines, lambda x: (x.level == 0) | F.lit(older_quotes))
+    quoted = F.filter(lines, lambda x: (x.line != "") & ((x.level == 1) | (F.lit(older_quotes) & (x.level > 1))))
+    return _hashes(said, scope, 0), _hashes(quoted, scope, 1)
 
 
-def _hashes(lines: Column, scope: Sequence[str]) -> Column:
-    """Different for equal lines of different scopes."""
-    return F.array_sort(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(*scope, strip(line)))))
+def _hashes(lines: Column, scope: Sequence[str], levels_up: int) -> Column:
+    """Different for equal lines of different scopes or levels."""
+    return F.array_sort(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(*scope, x.level - levels_up, x.line))))
 
 
 def _latest_with_all(said: DataFrame, asked: DataFrame) -> DataFrame:
@@ -64,9 +78,9 @@ def _latest_with_all(said: DataFrame, asked: DataFrame) -> DataFrame:
     )
 
 
-def _answered(messages: DataFrame) -> DataFrame:
-    """(id, parent): the latest earlier message that has all lines which a message quotes."""
-    quoting = messages.where(F.size("quoted") > 0).withColumn("set", F.xxhash64("quoted"))
+def _answered(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """(id, parent): the latest earlier message that has all lines which a reply quotes."""
+    quoting = replies.where(F.size("quoted") > 0).withColumn("set", F.xxhash64("quoted"))
     sets = saved(quoting.select("set", "quoted").dropDuplicates(["set"]), "sets")
     wanted = saved(sets.select("set", F.explode("quoted").alias("line")), "wanted")
     said = messages.select("id", F.explode("said").alias("line")).join(wanted.select("line").distinct(), "line", "left_semi")
@@ -88,6 +102,7 @@ def link_quotes(
     time_col: str = "sent_at",
     scope: Sequence[str] = ("mailbox",),
     keep: Sequence[str] = (),
+    older_quotes: bool = False,
 ) -> DataFrame:
     """(message_id, conversation_id, turn, reply_to, text) and the columns ``keep`` for every message.
 
@@ -98,16 +113,25 @@ def link_quotes(
     author's own lines. Lines are compared by 64-bit hashes, without outer white
     space.
 
+    With ``older_quotes``, lines that are quoted more than once count as well: the
+    answered message must have quoted them itself. This tells short answers apart
+    that are equal, such as "ok" in two exchanges of one mailbox. Where no message
+    did, the lines that are quoted once decide alone.
+
     A message that quotes nothing known starts a conversation. A null text
     counts as empty, and rows without an id stand alone. Rows that share an id
     are all returned; the earliest of them decides what the message answers.
     """
-    said, quoted = _lines(F.col(text_col), scope)
+    said, quoted = _lines(F.col(text_col), scope, older_quotes)
+    once = _lines(F.col(text_col), scope, older_quotes=False)[1]
     at = F.struct(F.col(time_col).alias("time"), F.col(id_col).alias("id"))
-    row = F.struct(at.alias("at"), said.alias("said"), quoted.alias("quoted"))
+    row = F.struct(at.alias("at"), said.alias("said"), quoted.alias("quoted"), once.alias("once"))
     known = messages.where(F.col(id_col).isNotNull())
     parsed = saved(known.groupBy(F.col(id_col).alias("id")).agg(F.min(row).alias("row")).select("id", "row.*"), "messages")
-    parents = saved(_answered(parsed), "parents")
+    parents = saved(_answered(parsed, parsed), "parents")
+    if older_quotes:
+        rest = parsed.join(parents, "id", "left_anti").select("id", "at", F.col("once").alias("quoted"))
+        parents = parents.union(saved(_answered(parsed, rest), "parents"))
 
     # each round doubles the replies that an open row looks back over; closed ones have reached the first message
     rows = parents.select("id", F.col("parent").alias("top"), F.lit(1).alias("turn"))

@@ -75,3 +75,13 @@ def test_work_does_not_grow_with_the_way_back(spark, monkeypatch):
     table = spark.createDataFrame(messages, "message_id long, mailbox string, sent_at timestamp, text string")
     assert found(link_quotes(table)) == brute_force(messages)
     assert len(tables) < 15
+
+
+def test_older_quotes_tell_equal_answers_apart(spark):
+    start = dt.datetime(2025, 5, 1)
+    texts = ["Is May done?", "Is June done?", "> Is May done?\nok", "> Is June done?\nok", "> > Is May done?\n> ok\nThanks", ">> Is June done?\n> ok\nGood", ">> Is July done?\n> Thanks\nBye"]
+    messages = [(i, "a", start + dt.timedelta(hours=i), t) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(messages, "message_id long, mailbox string, sent_at timestamp, text string")
+    answered = {r.message_id: r.reply_to for r in link_quotes(table, older_quotes=True).collect()}
+    assert answered == {0: None, 1: None, 2: 0, 3: 1, 4: 2, 5: 3, 6: 4}
+    assert found(link_quotes(table)) == brute_force(messages)

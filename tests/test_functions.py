@@ -19,7 +19,7 @@ from rollcall.functions.labels import (
     rating_label,
 )
 from rollcall.functions.numbers import cents, day_count, mean_2dp, pct_2dp, with_day_counts
-from rollcall.functions.text import is_header_cell, strip
+from rollcall.functions.text import is_header_cell, row_has_header_cell, strip
 
 DAY_CASES = [
     ("27 ½", 27.5),
@@ -119,6 +119,13 @@ def test_strip_and_header_cells(spark):
     assert df.select(strip(F.col("c"))).first()[0] == "Sr.No"
 
 
+def test_rows_with_a_header_cell(spark):
+    rows = [["Name", "\xa0SR. NO\u2003"], ["Sr.No"], ["Sr.No.", "1.5"], ["sr no", "."], ["Mr. sr", ".no"], [None, "sr.no"], [None], []]
+    df = spark.createDataFrame([(r,) for r in rows], "cells array<string>")
+    got = [r[0] for r in df.select(row_has_header_cell(F.col("cells"))).collect()]
+    assert got == [True, True, False, False, False, True, False, False]
+
+
 def test_labels(spark):
     df = spark.createDataFrame(
         [(0.0, 0.0, 12.0, 5.5), (0.5, 0.0, 12.0, 5.0), (1.0, 1.0, 11.5, 10.5), (2.0, 0.5, 11.5, 10.0)],

@@ -58,7 +58,8 @@ def _exact_value(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return text
     value = text.try_cast(field.dataType)
-    exact = text.try_cast("decimal(38,12)") == value.cast("decimal(38,12)")
+    # Exported values read back as the same text; only other spellings need the comparison of numbers.
+    exact = (value.cast("string") == text) | (text.try_cast("decimal(38,12)") == value.cast("decimal(38,12)"))
     error = F.raise_error(F.concat(F.lit(f"{field.name} can't hold "), text, F.lit(" in "), F.col("_metadata.file_path")))
     return F.when(text.isNull() | exact, value).otherwise(error.cast(field.dataType))
 

@@ -82,6 +82,12 @@ def test_misfit_files_stop_the_load(spark, scratch):
     stopped_by(m.drop("LOP"), "short")
 
 
+def test_other_spellings_of_a_number_are_read(spark, scratch):
+    m = master_rows(spark, [{"Employee_Name": "Ann"}])
+    m.withColumn("Total_Days", F.lit("030.50")).write.options(**exports.CSV_OPTIONS).csv(f"{scratch}/csv")
+    assert str(exports.read_master_csv(spark, f"{scratch}/csv").first().Total_Days) == "30.5"
+
+
 def test_top_lists_follow_k(spark):
     rows = [
         {"Employee_Name": f"E{i:02}", "Month_Num": month, "Attendance_Pct": 90 - i * month, "Department": "Admin"}

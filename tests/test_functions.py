@@ -64,6 +64,14 @@ def test_day_count_cases(spark):
     assert staged == expected
 
 
+def test_day_counts_of_many_cells_copy_each_row_once(spark, capsys):
+    df = spark.createDataFrame([(["31", "27 ½"],)], "cells array<string>")
+    counts = with_day_counts(df, {name: F.get("cells", F.lit(i)) for i, name in enumerate("ab")})
+    assert [tuple(r) for r in counts.select("a", "b").collect()] == [(31.0, 27.5)]
+    counts.explain()
+    assert capsys.readouterr().out.count("Project [") == 1
+
+
 NUMERALS = st.sampled_from(["0", "7", "27", "3.25", "+4", "-2", "1e1", ".5", "31."])
 SPACES = st.text(alphabet=" \t\xa0\u2003", max_size=3)
 

@@ -10,9 +10,9 @@ import pytest
 
 from rollcall.operators.master import assemble_master
 from rollcall.operators.register import register_from_sheets
-from rollcall.plans import jobs, refresh
+from rollcall.plans import jobs, refresh, warehouse
 from rollcall.plans.refresh import latest_version, refresh_master, saved_sheets
-from rollcall.sources.tables import INPUT_TABLES, Inputs
+from rollcall.sources.tables import INPUT_TABLES, Inputs, read_inputs
 from tests.helpers import calendar
 
 HEADER = ["Sr.No", "Name", "Total", "Present", "CL", "LWP", "LOP", "Early", "Late"]
@@ -143,3 +143,30 @@ def test_a_large_workbook_and_name_are_split(spark, scratch):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_corrected_workbook_replaces_its_earlier_rows_in_every_register(spark, scratch):
+    """The revised and the imputed register are built from saved sheets, which still hold the earlier rows."""
+
+    def save(books: dict) -> None:
+        tables = inputs(spark, books)
+        for name in INPUT_TABLES:
+            getattr(tables, name).write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+
+    june = {"June.xlsx": (20, sheet(("Cy", "0")))}
+    save({"May.xlsx": (10, sheet(("Ann", "1"), ("Bo", "1")))} | june)
+    jobs.build_attendance_master(spark, scratch)
+    save({"May.xlsx": (11, sheet(("Ann", "2")))} | june)
+    store = warehouse.input_path(spark, "master", scratch)
+    state = warehouse.input_state(spark, scratch)
+    warehouse._SEEN[store] = refresh_master(read_inputs(spark, scratch), store, state)
+    assert sorted((r.Employee_Name, r.LWP) for r in jobs.impute_present_days(spark, scratch).collect()) == [("Ann", 2.0), ("Cy", 0.0)]
+
+
+def test_sheets_are_shuffled_once_by_workbook(spark, scratch):
+    """Finding the rows of the chosen workbooks takes one join of the sheets, however many batches there are."""
+    version = refresh_master(inputs(spark, {"May.xlsx": (10, sheet(("Ann", "1")))}), scratch)
+    sheets = saved_sheets(spark, scratch, version.table(spark, "workbooks"))
+    register = register_from_sheets(sheets, version.table(spark, "sources"), inputs(spark, {}).name_aliases)
+    plan = register._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1

@@ -7,6 +7,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.operators.master import assemble_master
 from rollcall.operators.register import register_from_sheets
@@ -170,3 +171,17 @@ def test_sheets_are_shuffled_once_by_workbook(spark, scratch):
     register = register_from_sheets(sheets, version.table(spark, "sources"), inputs(spark, {}).name_aliases)
     plan = register._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join Inner") == 1
+
+
+def test_employee_reports_use_more_tasks_for_larger_tables(spark, scratch, monkeypatch):
+    names = [f"Employee {i}" for i in range(12)]
+    tables = inputs(spark, {f"{m}.xlsx": (10, sheet(*[(n, "1") for n in names])) for m in ("May", "June")})
+    for name in INPUT_TABLES:
+        getattr(tables, name).write.parquet(f"{scratch}/{name}.parquet")
+    few = warehouse.master_by_employee(spark, scratch)
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 2)
+    many = warehouse.master_by_employee(spark, scratch)
+    assert many.rdd.getNumPartitions() == 12
+    parts = many.select("Employee_Name", F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == len(names)
+    assert Counter(many.collect()) == Counter(few.collect())
